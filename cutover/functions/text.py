@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"^-?[0-9]+\z"
 # Optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# yyyy, yyyy-M or yyyy-M-d, optionally followed by a space or 'T' and anything.
-LOOSE_DATE_PATTERN = r"(?s)^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?\z"
+# yyyy, yyyy-M, or yyyy-M-d optionally followed by a space or 'T' and anything.
+LOOSE_DATE_PATTERN = r"(?s)^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?\z"
 COMPACT_DATE_PATTERN = r"^[0-9]{8}\z"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -74,20 +74,13 @@ def as_number(c: Column) -> Column:
 def loose_date(c: Column) -> Column:
     """A real calendar date read from yyyy, yyyy-M or yyyy-M-d text.
 
-    Anything after a space or 'T' that follows the date is ignored, so
+    Anything after a space or 'T' that follows a full yyyy-M-d is ignored, so
     '2024-01-31T23:59:59-08:00' gives 2024-01-31 with no time-zone shift.
-    Returns a DATE or NULL, never an error.
+    Returns a DATE or NULL, never an error. The pattern fixes the accepted
+    shape (a four-digit year, no sign, no surrounding blanks); within it
+    Spark's date cast applies exactly these rules and rejects impossible days.
     """
-    year = F.regexp_extract(c, LOOSE_DATE_PATTERN, 1)
-    month = F.regexp_extract(c, LOOSE_DATE_PATTERN, 3)
-    day = F.regexp_extract(c, LOOSE_DATE_PATTERN, 5)
-    iso = F.concat_ws(
-        "-",
-        year,
-        F.lpad(F.when(month == "", F.lit("1")).otherwise(month), 2, "0"),
-        F.lpad(F.when(day == "", F.lit("1")).otherwise(day), 2, "0"),
-    )
-    return F.when(c.rlike(LOOSE_DATE_PATTERN), iso.try_cast("date"))
+    return F.when(F.coalesce(c.rlike(LOOSE_DATE_PATTERN), F.lit(False)), c.try_cast("date"))
 
 
 def compact_date(c: Column) -> Column:

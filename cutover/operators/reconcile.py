@@ -9,8 +9,10 @@ filter over the aligned table.
 
 Scale notes. The pairing never groups a whole key in one task: identical rows
 are counted together first, ranks come from a range-partitioned running sum,
-and the expanded ranks are joined on (partition columns, key, rank), which
-hashes a hot key's rows across all tasks (see ``cutover.operators.ranking``).
+and both sides are paired by a full outer join on (partition columns, key,
+rank), which hashes a hot key's rows across all tasks (see
+``cutover.operators.ranking``). ``align`` writes the ranked slices to the
+checkpoint folder, so calling it runs one job.
 Keys are matched as exact text with NULL and '' alike; compared values match
 when both are blank, equal as text, or integer text of equal value.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.functions.text import as_number, col_of, is_blank, values_match
-from cutover.operators.ranking import expand_ranks, running_offset
+from cutover.operators.ranking import ranks
 
 EQUAL = "equal"
 CHANGED = "changed"
@@ -91,27 +93,30 @@ def align(legacy: DataFrame, converted: DataFrame, spec: ReconSpec) -> DataFrame
 
     both = _side(legacy, spec, "L").unionByName(_side(converted, spec, "C"))
     weighted = both.groupBy(*group, *tuple_cols).agg(F.count(F.lit(1)).alias("_n"))
-    started = running_offset(
+    ranked = ranks(
         weighted,
         group,
         [F.col(c).asc_nulls_first() for c in tuple_cols],
         weight="_n",
-        out="_start",
+        out="pair_rank",
     )
-    ranked = expand_ranks(started, start="_start", weight="_n", out="pair_rank")
 
-    def pick(tag: str, prefix: str, marker: str) -> DataFrame:
+    def side(tag: str, prefix: str, marker: str) -> DataFrame:
         return ranked.where(F.col("_side") == tag).select(
-            *spec.by,
-            *nk,
-            "pair_rank",
+            *[F.col(c).alias(f"{prefix}{c}") for c in [*spec.by, *nk, "pair_rank"]],
             F.lit(True).alias(marker),
             *[F.col(c).alias(f"{prefix}_{c}") for c in spec.compare],
             *[F.col(r).alias(f"{prefix}{r}") for r in rk],
         )
 
-    joined = pick("L", "legacy", "in_legacy").join(
-        pick("C", "converted", "in_converted"), [*spec.by, *nk, "pair_rank"], "full"
+    legacy_rows = side("L", "legacy", "in_legacy")
+    converted_rows = side("C", "converted", "in_converted")
+    on = F.lit(True)
+    for c in [*spec.by, *nk, "pair_rank"]:
+        on = on & legacy_rows[f"legacy{c}"].eqNullSafe(converted_rows[f"converted{c}"])
+    joined = legacy_rows.join(converted_rows, on, "full").select(
+        "*",
+        *[F.coalesce(f"legacy{c}", f"converted{c}").alias(c) for c in [*spec.by, "pair_rank"]],
     )
     in_l = F.coalesce(F.col("in_legacy"), F.lit(False))
     in_c = F.coalesce(F.col("in_converted"), F.lit(False))

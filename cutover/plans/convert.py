@@ -8,7 +8,6 @@ the driver and no shuffle: each task converts and writes its own rows.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from typing import Mapping, Sequence
 
@@ -25,6 +24,7 @@ from cutover.plans.mapping import (
 )
 from cutover.plans.sheet import check_rules, load_rules
 from cutover.sources.delimited import CONVERTED_DIALECT, read_table_folder, write_delimited
+from cutover.sources.tables import work_folder as output_root
 
 RUN_DATE = "run_date"
 # Columns of the two daily extracts, in file order.
@@ -116,16 +116,3 @@ def rows_per_run_date(
         .groupBy(run_date_column)
         .agg(F.count(F.lit(1)).alias("rows_written"))
     )
-
-
-def output_root(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's output under the session's checkpoint folder.
-
-    The checkpoint folder is the shared location the cluster names in
-    ``spark.checkpoint.dir``; a machine-local temporary folder would not be
-    visible to other executors.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass an output path")
-    return f"{base.rstrip('/')}/cutover-{name}-{uuid.uuid4().hex[:12]}"

@@ -16,7 +16,7 @@ SELECT
   '46' AS system_id,
   coalesce(e.run_date, '') AS load_dt,
   CASE WHEN upper(trim(e.active)) = 'YES' THEN 'Y' ELSE 'N' END AS active_ind,
-  coalesce(CASE WHEN regexp_full_match(trim(e.create_time), '(?s)([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?')
+  coalesce(CASE WHEN regexp_full_match(trim(e.create_time), '(?s)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?')
     THEN CAST(try_cast(
       regexp_extract(trim(e.create_time), '^([0-9]{4})', 1) || '-' ||
       lpad(coalesce(nullif(regexp_extract(trim(e.create_time), '^[0-9]{4}-([0-9]{1,2})', 1), ''), '1'), 2, '0') || '-' ||

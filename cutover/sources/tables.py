@@ -2,9 +2,35 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` stored as ``{folder}/{name}.parquet``.
+
+    With ``spread``, a table that arrives in fewer input splits than the
+    session has task slots (a small file with one row group) is spread over all
+    slots before CPU-heavy work. Large inputs already have many splits and are
+    left as they are.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if spread:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots)
+    return df
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's output or intermediate tables.
+
+    It lies under the shared folder the cluster names in
+    ``spark.checkpoint.dir``; a machine-local temporary folder would not be
+    visible to other executors or survive the loss of one.
+    """
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass an output path")
+    return f"{base.rstrip('/')}/cutover-{name}-{uuid.uuid4().hex[:12]}"
