@@ -3,7 +3,7 @@
 Plain DuckDB SQL over the input tables registered as views under their own
 names. It states the same rules row by row (a window per key, a full join),
 with none of the scale machinery, so tests can compare the Spark jobs with it
-on small data. ``{publn_id}`` is the publication stamp of the run.
+on small data. The publication stamp is fixed at 20230101000000.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ SELECT
         AND coalesce(try_cast(trim(e.status) AS DECIMAL(38,10)) < 10000,
                      try_cast(trim(e.status) AS DOUBLE) < 10000)
        THEN '100' ELSE '200' END AS status_cd,
-  '{publn_id}' AS publn_id,
+  '20230101000000' AS publn_id,
   e.run_date AS run_date
 FROM risk_extract e,
      unnest(string_split(e.risk_dmn, '|')) AS t(tok)
@@ -57,6 +57,7 @@ side_c AS (
   FROM conv),
 joined AS (
   SELECT coalesce(l.run_date, c.run_date) AS run_date,
+         coalesce(l.k1, c.k1) AS k1, coalesce(l.k2, c.k2) AS k2,
          CASE WHEN l.r IS NOT NULL THEN l.risk_id ELSE c.risk_id END AS risk_id,
          CASE WHEN l.r IS NOT NULL THEN l.risk_dmn_cd ELSE c.risk_dmn_cd END AS risk_dmn_cd,
          coalesce(l.r, c.r) AS pair_rank,
@@ -119,3 +120,124 @@ RISK_ALIGNMENT = (
 SELECT run_date, risk_id, risk_dmn_cd, CAST(pair_rank AS INTEGER) AS pair_rank, status FROM pairs
 """
 )
+
+
+def _with_pairs(select: str) -> str:
+    return "WITH pairs AS (" + RISK_PAIRS + ")\n" + select
+
+
+# Legacy rows without a converted counterpart, with their values.
+LEGACY_ONLY_ROWS = _with_pairs(r"""
+SELECT run_date, risk_id, risk_dmn_cd, l_system_id AS system_id, l_load_dt AS load_dt,
+       l_active_ind AS active_ind, l_created_dt AS created_dt, l_status_cd AS status_cd
+FROM pairs WHERE status = 'legacy_only'
+""")
+
+# Converted rows without a legacy counterpart, with their values.
+CONVERTED_ONLY_ROWS = _with_pairs(r"""
+SELECT run_date, risk_id, risk_dmn_cd, c_system_id AS system_id, c_load_dt AS load_dt,
+       c_active_ind AS active_ind, c_created_dt AS created_dt, c_status_cd AS status_cd
+FROM pairs WHERE status = 'converted_only'
+""")
+
+# One-sided counts per run date and in total (run_date NULL), changed beside them.
+MISMATCH_COUNTS = _with_pairs(r"""
+SELECT run_date,
+  CAST(count(*) FILTER (WHERE status = 'legacy_only') AS BIGINT) AS legacy_only,
+  CAST(count(*) FILTER (WHERE status = 'converted_only') AS BIGINT) AS converted_only,
+  CAST(count(*) FILTER (WHERE status IN ('legacy_only', 'converted_only')) AS BIGINT) AS mismatches,
+  CAST(count(*) FILTER (WHERE status = 'changed') AS BIGINT) AS changed
+FROM pairs GROUP BY ROLLUP (run_date)
+""")
+
+# One verdict per run date (both sides have the same seven compared-or-key columns).
+VERDICTS = _with_pairs(r"""
+SELECT run_date, count(*) FILTER (WHERE status <> 'equal') = 0 AS verdict
+FROM pairs GROUP BY run_date
+""")
+
+# Every differing cell of a changed pair.
+CELL_DIFFS = _with_pairs(r"""
+SELECT run_date, risk_id, risk_dmn_cd, CAST(pair_rank AS INTEGER) AS pair_rank, column_name, legacy_value, converted_value
+FROM (
+  SELECT run_date, risk_id, risk_dmn_cd, pair_rank, 'system_id' AS column_name, l_system_id AS legacy_value, c_system_id AS converted_value, m_system_id AS m FROM pairs WHERE status = 'changed'
+  UNION ALL SELECT run_date, risk_id, risk_dmn_cd, pair_rank, 'load_dt', l_load_dt, c_load_dt, m_load_dt FROM pairs WHERE status = 'changed'
+  UNION ALL SELECT run_date, risk_id, risk_dmn_cd, pair_rank, 'active_ind', l_active_ind, c_active_ind, m_active_ind FROM pairs WHERE status = 'changed'
+  UNION ALL SELECT run_date, risk_id, risk_dmn_cd, pair_rank, 'created_dt', l_created_dt, c_created_dt, m_created_dt FROM pairs WHERE status = 'changed'
+  UNION ALL SELECT run_date, risk_id, risk_dmn_cd, pair_rank, 'status_cd', l_status_cd, c_status_cd, m_status_cd FROM pairs WHERE status = 'changed'
+) WHERE NOT m
+""")
+
+# Keys with more than one row on some side and how they paired.
+DUPLICATE_KEYS = _with_pairs(r"""
+SELECT run_date,
+  coalesce(max(risk_id) FILTER (WHERE in_legacy), max(risk_id)) AS risk_id,
+  coalesce(max(risk_dmn_cd) FILTER (WHERE in_legacy), max(risk_dmn_cd)) AS risk_dmn_cd,
+  CAST(count(*) FILTER (WHERE in_legacy) AS BIGINT) AS legacy_rows,
+  CAST(count(*) FILTER (WHERE in_converted) AS BIGINT) AS converted_rows,
+  CAST(least(count(*) FILTER (WHERE in_legacy), count(*) FILTER (WHERE in_converted)) AS BIGINT) AS pairs,
+  CAST(count(*) FILTER (WHERE status = 'equal') AS BIGINT) AS equal_pairs,
+  CAST(count(*) FILTER (WHERE status = 'changed') AS BIGINT) AS changed_pairs
+FROM pairs GROUP BY run_date, k1, k2
+HAVING count(*) FILTER (WHERE in_legacy) > 1 OR count(*) FILTER (WHERE in_converted) > 1
+""")
+
+# Rows, columns and pairing outcome per run date.
+ROW_SUMMARY = _with_pairs(r"""
+SELECT run_date,
+  CAST(count(*) FILTER (WHERE in_legacy) AS BIGINT) AS legacy_rows,
+  CAST(count(*) FILTER (WHERE in_converted) AS BIGINT) AS converted_rows,
+  7 AS legacy_columns, 7 AS converted_columns,
+  CAST(count(*) FILTER (WHERE status IN ('equal', 'changed')) AS BIGINT) AS pairs,
+  CAST(count(*) FILTER (WHERE status = 'equal') AS BIGINT) AS equal,
+  CAST(count(*) FILTER (WHERE status = 'changed') AS BIGINT) AS changed,
+  max(pair_rank) > 1 AS keys_repeat
+FROM pairs GROUP BY run_date
+""")
+
+_NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _column_stat(c: str) -> str:
+    return f"""
+  SELECT '{c}' AS column_name,
+    CAST(count(*) FILTER (WHERE NOT m_{c}) AS BIGINT) AS unequal,
+    CAST(count(*) FILTER (WHERE (coalesce(l_{c}, '') = '') <> (coalesce(c_{c}, '') = '')) AS BIGINT) AS null_one_side,
+    max(abs(try_cast(l_{c} AS DOUBLE) - try_cast(c_{c} AS DOUBLE))) FILTER (
+      WHERE NOT m_{c} AND regexp_full_match(l_{c}, {_NUMBER}) AND regexp_full_match(c_{c}, {_NUMBER})) AS max_abs_diff
+  FROM pairs WHERE in_legacy AND in_converted"""
+
+
+# Per compared column over all pairs.
+COLUMN_STATS = _with_pairs(
+    "\nUNION ALL".join(_column_stat(c) for c in ("system_id", "load_dt", "active_ind", "created_dt", "status_cd"))
+)
+
+# Rows written per run date, then the reconciliation counts and verdict.
+CONVERT_AND_RECONCILE = _with_pairs(r"""
+, written AS (
+  SELECT run_date, CAST(count(*) AS BIGINT) AS converted_rows FROM (""" + CONVERTED_RISK_ROWS + r""") GROUP BY run_date),
+dates AS (SELECT DISTINCT run_date FROM risk_extract),
+counts AS (
+  SELECT run_date,
+    CAST(count(*) FILTER (WHERE status = 'equal') AS BIGINT) AS equal,
+    CAST(count(*) FILTER (WHERE status = 'changed') AS BIGINT) AS changed,
+    CAST(count(*) FILTER (WHERE status = 'legacy_only') AS BIGINT) AS legacy_only,
+    CAST(count(*) FILTER (WHERE status = 'converted_only') AS BIGINT) AS converted_only
+  FROM pairs GROUP BY run_date)
+SELECT d.run_date, coalesce(w.converted_rows, 0) AS converted_rows,
+  coalesce(c.equal, 0) AS equal, coalesce(c.changed, 0) AS changed,
+  coalesce(c.legacy_only, 0) AS legacy_only, coalesce(c.converted_only, 0) AS converted_only,
+  coalesce(c.changed, 0) + coalesce(c.legacy_only, 0) + coalesce(c.converted_only, 0) = 0 AS verdict
+FROM dates d LEFT JOIN written w USING (run_date) LEFT JOIN counts c USING (run_date)
+""")
+
+# Pairing counts per run date (what the streaming reconciliation ends with).
+PAIRING_COUNTS = _with_pairs(r"""
+SELECT run_date,
+  CAST(count(*) FILTER (WHERE status = 'equal') AS BIGINT) AS equal,
+  CAST(count(*) FILTER (WHERE status = 'changed') AS BIGINT) AS changed,
+  CAST(count(*) FILTER (WHERE status = 'legacy_only') AS BIGINT) AS legacy_only,
+  CAST(count(*) FILTER (WHERE status = 'converted_only') AS BIGINT) AS converted_only
+FROM pairs GROUP BY run_date
+""")
