@@ -74,7 +74,7 @@ def _side(df: DataFrame, spec: ReconSpec, tag: str) -> DataFrame:
         *[col_of(b).alias(b) for b in spec.by],
         *[F.coalesce(col_of(k).cast("string"), F.lit("")).alias(f"_nk{i}") for i, k in enumerate(spec.keys)],
         *[col_of(c).cast("string").alias(c) for c in spec.compare],
-        *[col_of(k).cast("string").alias(f"_rk{i}") for i, k in enumerate(spec.keys)],
+        *[col_of(k).alias(f"_rk{i}") for i, k in enumerate(spec.keys)],
     )
 
 
