@@ -23,6 +23,7 @@ from cutover.plans.convert import (
     RUN_DATE,
     convert,
     output_root,
+    read_converted,
     rows_per_run_date,
     write_converted,
 )
@@ -81,7 +82,7 @@ def convert_tables(spark: SparkSession, folder: str, out: str | None = None) ->
     invalid = {r["table_nm"] for r in problems.where(F.col("severity") == "error").select("table_nm").distinct().collect()}
     with_sheet = {r["table_nm"] for r in sheet.select("table_nm").distinct().collect()}
     tables = [r["table_nm"] for r in read_table(spark, folder, "driver_list").select("table_nm").distinct().collect()]
-    extracts = {t: read_table(spark, folder, name) for t, name in EXTRACT_OF.items()}
+    extracts = {t: read_table(spark, folder, name, spread_by=RUN_DATE) for t, name in EXTRACT_OF.items()}
     dates = extracts[RISK_MASTER.table_nm].select(RUN_DATE).unionByName(
         extracts[RISK_EXPOSURE.table_nm].select(RUN_DATE)
     ).distinct()
@@ -126,6 +127,20 @@ def convert_tables(spark: SparkSession, folder: str, out: str | None = None) ->
     return out_df
 
 
+def convert_risk_exposure(
+    spark: SparkSession, folder: str, out: str | None = None, publn_id: str | None = None
+) -> DataFrame:
+    """Converts every run date of the exposure extract with the risk_exposure
+    sheet (trimmed copies, the exposure amount rule, run stamps), writes one
+    headed converted-dialect folder per run date and returns the rows read back."""
+    path = out or output_root(spark, "risk_exposure")
+    extract = read_table(spark, folder, "exposure_extract", spread_by="run_date")
+    converted = convert(extract, read_table(spark, folder, "mapping_rules"), RISK_EXPOSURE.table_nm, publn_id=publn_id)
+    columns = [c for c in converted.columns if c != RUN_DATE]
+    write_converted(converted, path)
+    return read_converted(spark, path, columns).drop(RUN_DATE)
+
+
 def enforce_target_types(spark: SparkSession, folder: str) -> DataFrame:
     """Converted risk rows checked against the sheet's declared types and lengths."""
     sheet = read_table(spark, folder, "mapping_rules")

@@ -172,3 +172,12 @@ FROM latest c
 WHERE c.table_nm = 'risk_master' AND c.stage = 'convert' AND c.status = 'SUCCESS'
   AND NOT EXISTS (SELECT 1 FROM latest r WHERE r.run_date = c.run_date AND r.table_nm = c.table_nm AND r.stage = 'reconcile')
 """
+
+# Domain lookup keys that hold several codes on one effective date.
+LOOKUP_CONFLICTS = r"""
+SELECT upper(trim(src_value)) AS lookup_key, eff_from_dt, min(tgt_code) AS tgt_code,
+  CAST(count(DISTINCT tgt_code) AS BIGINT) AS codes, list_sort(list(DISTINCT tgt_code)) AS all_codes
+FROM code_map WHERE code_set = 'RISK_DMN' AND src_value IS NOT NULL
+GROUP BY upper(trim(src_value)), eff_from_dt
+HAVING count(DISTINCT tgt_code) > 1
+"""

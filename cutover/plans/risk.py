@@ -52,13 +52,13 @@ RISK_SPEC = rc.ReconSpec(
 
 def risk_conversion(spark: SparkSession, folder: str, publn_id: str | None = None) -> DataFrame:
     """The risk_master conversion of every run date, with ``run_date`` kept last."""
-    extract = read_table(spark, folder, "risk_extract", spread=True)
+    extract = read_table(spark, folder, "risk_extract", spread_by="run_date")
     sheet = read_table(spark, folder, "mapping_rules")
     return convert(extract, sheet, RISK_MASTER.table_nm, publn_id=publn_id)
 
 
 def legacy_side(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "legacy_output", spread=True).drop("publn_id")
+    return read_table(spark, folder, "legacy_output", spread_by="run_date").drop("publn_id")
 
 
 def converted_side(converted: DataFrame) -> DataFrame:

@@ -7,19 +7,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
     """The table ``name`` stored as ``{folder}/{name}.parquet``.
 
-    With ``spread``, a table that arrives in fewer input splits than the
-    session has task slots (a small file with one row group) is spread over all
-    slots before CPU-heavy work. Large inputs already have many splits and are
-    left as they are.
+    With ``spread_by``, a table that arrives in fewer input splits than the
+    session has task slots (a small file with one row group) is range-partitioned
+    on that column over all slots before CPU-heavy work: each task then holds a
+    contiguous run of values (few output files per run date), and the sampled
+    bounds split a heavy value over several tasks. Large inputs already have
+    many splits and are left as they are.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
+    if spread_by is not None:
         slots = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots)
+            df = df.repartitionByRange(slots, spread_by)
     return df
 
 

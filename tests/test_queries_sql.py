@@ -30,6 +30,7 @@ CASES = [
     (batch.convert_tables, batch_sql.CONVERT_TABLES),
     (batch.enforce_target_types, batch_sql.TARGET_TYPE_CHECK),
     (batch.code_lookup, batch_sql.DOMAIN_CODES_AS_OF),
+    (batch.code_lookup_conflicts, batch_sql.LOOKUP_CONFLICTS),
     (batch.run_status_summary, batch_sql.RUN_STATUS),
     (batch.resume_convert_run, batch_sql.RUNS_TO_REDO),
 ]

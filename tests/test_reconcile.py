@@ -103,8 +103,10 @@ def test_carried_offsets_walk():
 def test_plans_stay_in_the_jvm(spark, sf001):
     conv = risk_conversion(spark, sf001, publn_id="20230101000000")
     plan = conv._jdf.queryExecution().executedPlan().toString()
-    # The conversion never shuffles by key; at most small inputs are spread round-robin.
-    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    # The conversion never shuffles by key; at most a single-split input is
+    # spread once by run date.
+    assert "hashpartitioning" not in plan
+    assert plan.count("Exchange") <= 1 and plan.count("rangepartitioning") <= 1
     for df in (conv, risk_alignment(spark, sf001, conv)):
         text = df._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in text and "EvalPython" not in text
