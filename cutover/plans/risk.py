@@ -29,7 +29,7 @@ from cutover.plans.convert import (
     write_converted,
 )
 from cutover.sources.inference import infer_types
-from cutover.sources.tables import read_table
+from cutover.sources.tables import materialize, read_table
 
 # Target layout of the risk_master sheet.
 RISK_TARGETS = (
@@ -241,7 +241,7 @@ def recon_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     and returns the saved table."""
     path = out or output_root(spark, "recon_report")
     conv = risk_conversion(spark, folder)
-    aligned = risk_alignment(spark, folder, conv).checkpoint()
+    aligned = materialize(risk_alignment(spark, folder, conv), "aligned")
     report = build_report(
         spark, aligned, read_table(spark, folder, "legacy_output"), conv
     )
@@ -259,7 +259,9 @@ def reconcile_written(
     legacy output; saves the report and returns per run date counts and verdict."""
     written = read_converted(spark, converted_path, RISK_TARGETS)
     legacy_full = read_table(spark, folder, "legacy_output")
-    aligned = rc.align(legacy_side(spark, folder), converted_side(written), RISK_SPEC).checkpoint()
+    aligned = materialize(
+        rc.align(legacy_side(spark, folder), converted_side(written), RISK_SPEC), "aligned"
+    )
     agree = rc.same_columns(legacy_full, written, IGNORED)
     counts = rc.outcome_counts(aligned, RISK_SPEC)
     report = build_report(spark, aligned, legacy_full, written)

@@ -36,3 +36,13 @@ def work_folder(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (a shared folder) or pass an output path")
     return f"{base.rstrip('/')}/cutover-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Writes ``df`` as a Parquet table (by default in a fresh work folder) and
+    returns it read back: lineage is cut, later readers scan only the columns
+    they need, and a lost executor costs a re-read, not a recomputation."""
+    spark = df.sparkSession
+    target = path or work_folder(spark, name)
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
