@@ -158,6 +158,9 @@ def code_lookup(spark: SparkSession, folder: str) -> DataFrame:
     row's load date, 'UNKNOWN' when no version applies."""
     rows = risk_conversion(spark, folder).select("risk_id", "risk_dmn_cd", "load_dt")
     code_map = read_table(spark, folder, "code_map")
+    conflicts = lk.conflicting_codes(code_map, "RISK_DMN").count()
+    if conflicts:
+        log.warning("%d domain lookup keys hold several codes on one date; the smallest code is used", conflicts)
     return lk.as_of_lookup(rows, "risk_dmn_cd", "load_dt", code_map, "RISK_DMN", "dmn_code")
 
 

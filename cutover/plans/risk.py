@@ -246,22 +246,29 @@ def recon_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
         spark, aligned, read_table(spark, folder, "legacy_output"), conv
     )
     rp.save_report(report, path)
-    return spark.read.parquet(path)
+    return rp.read_report(spark, path).select("section", "item", "metric", "value")
 
 
 # End-to-end jobs ------------------------------------------------------------------
 
 
 def reconcile_written(
-    spark: SparkSession, folder: str, converted_path: str, report_path: str
+    spark: SparkSession,
+    folder: str,
+    converted_path: str,
+    report_path: str,
+    run_dates: list[str] | None = None,
 ) -> DataFrame:
     """Reconciles converted files already written at ``converted_path`` with the
-    legacy output; saves the report and returns per run date counts and verdict."""
+    legacy output (all run dates, or only ``run_dates``); saves the report and
+    returns per run date counts and verdict."""
     written = read_converted(spark, converted_path, RISK_TARGETS)
     legacy_full = read_table(spark, folder, "legacy_output")
-    aligned = materialize(
-        rc.align(legacy_side(spark, folder), converted_side(written), RISK_SPEC), "aligned"
-    )
+    legacy = legacy_side(spark, folder)
+    if run_dates is not None:
+        written = written.where(F.col(RUN_DATE).isin(*run_dates))
+        legacy = legacy.where(F.col(RUN_DATE).isin(*run_dates))
+    aligned = materialize(rc.align(legacy, converted_side(written), RISK_SPEC), "aligned")
     agree = rc.same_columns(legacy_full, written, IGNORED)
     counts = rc.outcome_counts(aligned, RISK_SPEC)
     report = build_report(spark, aligned, legacy_full, written)
@@ -314,3 +321,34 @@ def convert_and_reconcile_risk(spark: SparkSession, folder: str, out: str | None
             F.coalesce("verdict", F.lit(False)).alias("verdict"),
         )
     )
+
+
+def resume_risk_master(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Redoes the risk_master run dates a stop left unfinished.
+
+    Run dates whose latest convert or reconcile attempt did not succeed, or
+    that were converted but never reconciled, are converted again first
+    (replacing those dates' folders under ``{out}/converted``, leaving the
+    others) and then reconciled from the written files. Returns their counts.
+    """
+    from cutover.operators.runlog import runs_to_redo
+
+    redo = runs_to_redo(read_table(spark, folder, "run_log"), read_table(spark, folder, "driver_list"))
+    # One row per unfinished run date: bounded by the number of run dates.
+    dates = [
+        r[0]
+        for r in redo.where(F.col("table_nm") == RISK_MASTER.table_nm).select(RUN_DATE).distinct().collect()
+    ]
+    if not dates:
+        return spark.createDataFrame([], reconcile_counts_schema())
+    extract = read_table(spark, folder, "risk_extract").where(F.col(RUN_DATE).isin(*dates))
+    sheet = read_table(spark, folder, "mapping_rules")
+    write_converted(convert(extract, sheet, RISK_MASTER.table_nm), f"{out}/converted")
+    return reconcile_written(spark, folder, f"{out}/converted", f"{out}/report", dates)
+
+
+def reconcile_counts_schema() -> str:
+    return (
+        "run_date string, equal bigint, changed bigint, legacy_only bigint, "
+        "converted_only bigint, mismatches bigint, verdict boolean"
+    )

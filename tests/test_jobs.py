@@ -180,3 +180,12 @@ def test_lookup_conflicts_are_reported(spark, odd):
     want = cm.groupby(["k", "eff_from_dt"]).tgt_code.nunique()
     assert len(conflicts) == int((want > 1).sum())
     assert isinstance(conflicts, pd.DataFrame)
+
+
+def test_resume_redoes_unfinished_dates(spark, sf0001, work):
+    from cutover import cli
+
+    resumed = {tuple(r) for r in risk.resume_risk_master(spark, sf0001, f"{work}/resume").collect()}
+    full = {tuple(r) for r in risk.reconcile_risk(spark, sf0001, out=f"{work}/full").collect()}
+    assert resumed and resumed <= full
+    assert cli.main(["reconcile", "--tables", sf0001, "--out", f"{work}/cli"]) == 1
