@@ -22,7 +22,7 @@ from cutover.plans.mapping import (
     blank_nulls,
     publication_id,
 )
-from cutover.plans.sheet import check_rules, load_rules
+from cutover.plans.sheet import checked_rules, load_rules
 from cutover.sources.delimited import CONVERTED_DIALECT, read_table_folder, write_delimited
 from cutover.sources.tables import work_folder as output_root
 
@@ -63,8 +63,9 @@ def convert(
     registry = dict(DEFAULT_CUSTOM if custom is None else custom)
     source_columns = [c for c in extract.columns if c != run_date_column]
     if validate:
-        check_rules(sheet, table_nm, source_columns, registry.keys())
-    rules = load_rules(sheet, table_nm)
+        rules = checked_rules(sheet, table_nm, source_columns, registry.keys())
+    else:
+        rules = load_rules(sheet, table_nm)
     context = RunContext(
         table_nm=table_nm,
         run_date_column=run_date_column,

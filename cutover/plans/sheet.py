@@ -126,14 +126,17 @@ def sheet_frame(spark: SparkSession, rules: Iterable[Rule | Mapping]) -> DataFra
     return spark.createDataFrame(rows, SHEET_SCHEMA)
 
 
-def load_rules(sheet: DataFrame, table_nm: str) -> list[Rule]:
-    """The rules of one table in sheet order (collected: a sheet is configuration)."""
-    rows = (
+def _sheet_rows(sheet: DataFrame, table_nm: str) -> list:
+    return (
         normalize_sheet(sheet)
         .where(F.col("table_nm") == F.lit(table_nm))
+        .select(*[f.split()[0] for f in SHEET_SCHEMA.split(", ")])
         .orderBy("rule_seq")
         .collect()
     )
+
+
+def _rules_of(rows) -> list[Rule]:
     return [
         Rule(
             table_nm=r["table_nm"],
@@ -148,6 +151,11 @@ def load_rules(sheet: DataFrame, table_nm: str) -> list[Rule]:
     ]
 
 
+def load_rules(sheet: DataFrame, table_nm: str) -> list[Rule]:
+    """The rules of one table in sheet order (collected: a sheet is configuration)."""
+    return _rules_of(_sheet_rows(sheet, table_nm))
+
+
 def validate_sheets(
     sheet: DataFrame,
     source_columns: Mapping[str, Sequence[str]],
@@ -231,28 +239,39 @@ def validate_sheets(
     )
 
 
-def check_rules(
+def checked_rules(
     sheet: DataFrame,
     table_nm: str,
     source_columns: Sequence[str],
     custom_transforms: Iterable[tuple[str, str]] = (),
-) -> None:
-    """Raises ``SheetError`` listing every error of one table's sheet."""
+) -> list[Rule]:
+    """The rules of one table, after checking them; raises ``SheetError``
+    listing every error. The table's rules are read once and checked as a
+    small local table."""
+    rows = _sheet_rows(sheet, table_nm)
+    if not rows:
+        raise SheetError(f"no mapping sheet for table {table_nm!r}")
+    local = sheet.sparkSession.createDataFrame(rows, SHEET_SCHEMA)
     errors = (
-        validate_sheets(
-            sheet.where(F.col("table_nm") == F.lit(table_nm)),
-            {table_nm: list(source_columns)},
-            custom_transforms,
-        )
+        validate_sheets(local, {table_nm: list(source_columns)}, custom_transforms)
         .where(F.col("severity") == "error")
         .orderBy("rule_seq", "problem")
         .collect()
     )
-    if not sheet.where(F.col("table_nm") == F.lit(table_nm)).take(1):
-        raise SheetError(f"no mapping sheet for table {table_nm!r}")
     if errors:
         detail = ", ".join(f"rule {e['rule_seq']}: {e['problem']}" for e in errors)
         raise SheetError(f"mapping sheet of {table_nm!r} is invalid: {detail}")
+    return _rules_of(rows)
+
+
+def check_rules(
+    sheet: DataFrame,
+    table_nm: str,
+    source_columns: Sequence[str],
+    custom_transforms: Iterable[tuple[str, str]] = (),
+) -> None:
+    """Raises ``SheetError`` listing every error of one table's sheet."""
+    checked_rules(sheet, table_nm, source_columns, custom_transforms)
 
 
 def target_layout(sheet: DataFrame) -> DataFrame:
