@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from cutover.plans import batch, batch_sql, extracts, extracts_sql, risk, risk_sql
+from cutover.plans import batch, batch_sql, extracts, extracts_sql, fields, fields_sql, risk, risk_sql
 from cutover.streaming import risk_stream
 
 CASES = [
@@ -33,6 +33,16 @@ CASES = [
     (batch.code_lookup_conflicts, batch_sql.LOOKUP_CONFLICTS),
     (batch.run_status_summary, batch_sql.RUN_STATUS),
     (batch.resume_convert_run, batch_sql.RUNS_TO_REDO),
+    (fields.string_prefix, fields_sql.RISK_ID_PREFIX),
+    (fields.string_trim, fields_sql.TRIMMED_NAMES),
+    (fields.yes_flag, fields_sql.ACTIVE_FLAGS),
+    (fields.threshold_code, fields_sql.STATUS_CODES),
+    (fields.split_to_rows, fields_sql.DOMAIN_TOKENS),
+    (fields.timestamp_to_date, fields_sql.CREATION_DATES),
+    (fields.constant_column, fields_sql.HARD_CODED_VALUES),
+    (fields.direct_map, fields_sql.TRIMMED_CURRENCIES),
+    (fields.custom_transform, fields_sql.EXPOSURE_AMOUNTS),
+    (fields.ignore_volatile, fields_sql.LEGACY_WITHOUT_STAMP),
 ]
 
 
@@ -52,3 +62,9 @@ def test_conversion_matches_sql(spark, sf001, con):
     got = rows_of_spark(risk.convert_risk_master(spark, sf001, publn_id="20230101000000"))
     want = rows_of_duck(con, "SELECT * EXCLUDE (run_date) FROM (" + risk_sql.CONVERTED_RISK_ROWS + ")")
     assert got == want, diff(got, want)
+
+
+def test_applied_sheet_matches_sql(spark, sf001, con):
+    got = rows_of_spark(fields.blank_sheet_nulls(spark, sf001, publn_id="20230101000000"))
+    want = rows_of_duck(con, "SELECT * EXCLUDE (run_date) FROM (" + risk_sql.CONVERTED_RISK_ROWS + ")")
+    assert got == want, diff(got, want)
