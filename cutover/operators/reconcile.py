@@ -111,9 +111,12 @@ def align(legacy: DataFrame, converted: DataFrame, spec: ReconSpec) -> DataFrame
 
     legacy_rows = side("L", "legacy", "in_legacy")
     converted_rows = side("C", "converted", "in_converted")
+    # Normalized keys and ranks are never NULL; only the by columns may be.
     on = F.lit(True)
-    for c in [*spec.by, *nk, "pair_rank"]:
+    for c in spec.by:
         on = on & legacy_rows[f"legacy{c}"].eqNullSafe(converted_rows[f"converted{c}"])
+    for c in [*nk, "pair_rank"]:
+        on = on & (legacy_rows[f"legacy{c}"] == converted_rows[f"converted{c}"])
     joined = legacy_rows.join(converted_rows, on, "full").select(
         "*",
         *[F.coalesce(f"legacy{c}", f"converted{c}").alias(c) for c in [*spec.by, "pair_rank"]],

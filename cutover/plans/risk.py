@@ -215,7 +215,7 @@ def recon_column_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def recon_samples(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """Up to ``n`` repeatable examples per differing column and per one-sided set."""
-    return rc.samples(risk_alignment(spark, folder), RISK_SPEC, n)
+    return rc.samples(materialize(risk_alignment(spark, folder), "aligned"), RISK_SPEC, n)
 
 
 def build_report(
