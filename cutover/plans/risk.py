@@ -188,7 +188,12 @@ def recon_schema_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_summary(aligned: DataFrame, legacy_columns: int, converted_columns: int) -> DataFrame:
-    return rc.outcome_counts(aligned, RISK_SPEC).select(
+    return summary_of(rc.outcome_counts(aligned, RISK_SPEC), legacy_columns, converted_columns)
+
+
+def summary_of(counts: DataFrame, legacy_columns: int, converted_columns: int) -> DataFrame:
+    """Per run date rows and columns per side and the pairing outcome, from ``outcome_counts``."""
+    return counts.select(
         RUN_DATE,
         "legacy_rows",
         "converted_rows",
@@ -219,14 +224,19 @@ def recon_samples(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def build_report(
-    spark: SparkSession, aligned: DataFrame, legacy: DataFrame, converted: DataFrame, n: int = 10
+    spark: SparkSession,
+    aligned: DataFrame,
+    legacy: DataFrame,
+    converted: DataFrame,
+    n: int = 10,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole comparison as (section, item, metric, value) rows."""
-    counts = rc.outcome_counts(aligned, RISK_SPEC)
+    """The whole comparison as (scope, section, item, metric, value) rows.
+    ``counts`` (``outcome_counts`` of ``aligned``) may be passed in when the
+    caller already has them."""
+    counts = counts if counts is not None else rc.outcome_counts(aligned, RISK_SPEC)
     agree = rc.same_columns(legacy, converted, IGNORED)
-    summary = row_summary(
-        aligned, len(_compared_columns(legacy)), len(_compared_columns(converted))
-    )
+    summary = summary_of(counts, len(_compared_columns(legacy)), len(_compared_columns(converted)))
     return rp.assemble(
         schema_diff_of(spark, legacy, converted),
         summary,
@@ -270,8 +280,8 @@ def reconcile_written(
         legacy = legacy.where(F.col(RUN_DATE).isin(*run_dates))
     aligned = materialize(rc.align(legacy, converted_side(written), RISK_SPEC), "aligned")
     agree = rc.same_columns(legacy_full, written, IGNORED)
-    counts = rc.outcome_counts(aligned, RISK_SPEC)
-    report = build_report(spark, aligned, legacy_full, written)
+    counts = materialize(rc.outcome_counts(aligned, RISK_SPEC), "counts")
+    report = build_report(spark, aligned, legacy_full, written, counts=counts)
     rp.save_report(report, report_path)
     return counts.select(
         RUN_DATE,
