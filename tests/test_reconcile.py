@@ -118,3 +118,15 @@ def test_conversion_matches_itself_after_repartition(spark, sf001):
     a = convert(extract, sheet, "risk_master", publn_id="20230101000000")
     b = convert(extract.repartition(7), sheet, "risk_master", publn_id="20230101000000")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_hot_group_is_split_across_slices(spark, work):
+    # One key holds a third of the rows; its slices must land in several tasks.
+    rows = [("hot", f"{i:06d}", 1) for i in range(6000)] + [(f"k{i}", "0", 1) for i in range(12000)]
+    df = spark.createDataFrame(rows, "g string, o string, w long")
+    path = f"{work}/slices"
+    ranked = ranking.running_offset(df, ["g"], ["o"], "w", "start", num_partitions=8, work=path)
+    slices = spark.read.parquet(path).where(F.col("g") == "hot").select("_slice").distinct().count()
+    assert slices >= 2
+    starts = sorted(r.start for r in ranked.where(F.col("g") == "hot").collect())
+    assert starts == list(range(6000))
