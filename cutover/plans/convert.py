@@ -117,3 +117,30 @@ def rows_per_run_date(
         .groupBy(run_date_column)
         .agg(F.count(F.lit(1)).alias("rows_written"))
     )
+
+
+def convert_extract_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    run_date: str,
+    sheet: DataFrame,
+    table_nm: str,
+    out: str,
+    publn_id: str | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Converts one run date's landed extract files and writes that date's folder.
+
+    The files are read strictly in the extract dialect (every column nullable
+    text, padding trimmed, empty fields NULL): a row with the wrong number of
+    fields fails the job. Writing replaces only ``run_date``'s folder under
+    ``out``. Returns the converted rows read back from the written files.
+    """
+    from cutover.sources.delimited import EXTRACT_DIALECT, read_delimited
+
+    extract = read_delimited(spark, list(paths), EXTRACT_DIALECT, strict=True)
+    extract = extract.withColumn(RUN_DATE, F.lit(run_date))
+    converted = convert(extract, sheet, table_nm, publn_id=publn_id)
+    columns = target_columns(converted)
+    write_converted(converted, out, single_file=single_file)
+    return read_converted(spark, out, columns).where(F.col(RUN_DATE) == run_date)

@@ -141,3 +141,28 @@ def test_validation_reports_every_problem(spark):
         ("t", 4, "fallback_copy", "warning"),
         ("t", 5, "missing_source_column", "error"),
     ]
+
+
+def test_convert_extract_files(spark, work):
+    import os
+
+    from cutover.plans.convert import convert_extract_files
+
+    # Made-up landed extract files in the comma-separated dialect.
+    folder = os.path.join(work, "landing")
+    os.makedirs(folder, exist_ok=True)
+    good = os.path.join(folder, "20230414_test_risk_source_file_nm.csv")
+    with open(good, "w") as f:
+        f.write("risk_id,active,create_time,status,risk_dmn\n")
+        for row in SAMPLE_ROWS:
+            f.write(",".join(f'"{v}"' if i in (2, 3) else v for i, v in enumerate(row[1:], start=1)) + "\n")
+    sheet = sheet_frame(spark, SAMPLE_SHEET)
+    out = os.path.join(work, "converted_files")
+    rows = convert_extract_files(spark, [good], "20230414", sheet, "test_risk", out, publn_id="20230414000000")
+    assert rows.count() == 7
+    assert {r["system id"] for r in rows.collect()} == {"46"}
+    bad = os.path.join(folder, "20230415_test_risk_source_file_nm.csv")
+    with open(bad, "w") as f:
+        f.write("risk_id,active,create_time,status,risk_dmn\n1,YES,2023-04-15,5,11\n2,NO,2023-04-15\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        convert_extract_files(spark, [bad], "20230415", sheet, "test_risk", out).collect()
