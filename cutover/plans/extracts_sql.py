@@ -6,8 +6,6 @@ names; tests compare the Spark jobs with it on small data.
 
 from __future__ import annotations
 
-from cutover.plans.risk_sql import CONVERTED_RISK_ROWS
-
 # Every column of both extracts as (table, column, value) rows.
 _EXTRACT_VALUES = r"""
   SELECT 'risk_extract' AS table_name, column_name, value
@@ -76,7 +74,29 @@ SELECT 'status_cd',
     AND NOT regexp_full_match(trim(status), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')) AS BIGINT) FROM x
 """
 
-# Rows per run date of the risk_master conversion (used by the batch jobs' SQL).
-RISK_ROWS_PER_DATE = (
-    "SELECT run_date, CAST(count(*) AS BIGINT) AS rows_written FROM (" + CONVERTED_RISK_ROWS + ") GROUP BY run_date"
-)
+# Per run date: rows, rows created after the run date, rows without a creation date.
+LATE_EXTRACT_ROWS = r"""
+WITH x AS (
+  SELECT run_date,
+    CASE WHEN regexp_full_match(trim(create_time), '(?s)[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?')
+      THEN try_cast(
+        regexp_extract(trim(create_time), '^([0-9]{4})', 1) || '-' ||
+        lpad(coalesce(nullif(regexp_extract(trim(create_time), '^[0-9]{4}-([0-9]{1,2})', 1), ''), '1'), 2, '0') || '-' ||
+        lpad(coalesce(nullif(regexp_extract(trim(create_time), '^[0-9]{4}-[0-9]{1,2}-([0-9]{1,2})', 1), ''), '1'), 2, '0')
+        AS DATE) END AS created,
+    CASE WHEN regexp_full_match(run_date, '[0-9]{8}') THEN CAST(try_strptime(run_date, '%Y%m%d') AS DATE) END AS run
+  FROM risk_extract)
+SELECT run_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE created > run) AS BIGINT) AS late_rows,
+  CAST(count(*) FILTER (WHERE created IS NULL) AS BIGINT) AS undated_rows
+FROM x GROUP BY run_date
+"""
+
+# Per run date: exposure rows and those whose parent risk is not in that day's extract.
+ORPHAN_EXPOSURES = r"""
+WITH r AS (SELECT DISTINCT run_date, trim(risk_id) AS id FROM risk_extract WHERE risk_id IS NOT NULL)
+SELECT e.run_date, CAST(count(*) AS BIGINT) AS exposure_rows,
+  CAST(count(*) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM r WHERE r.run_date = e.run_date AND r.id = trim(e.risk_id))) AS BIGINT) AS orphan_rows
+FROM exposure_extract e GROUP BY e.run_date
+"""

@@ -25,6 +25,8 @@ CASES = [
     (extracts.repeated_extract_lines, extracts_sql.REPEATED_EXTRACT_LINES),
     (extracts.compact_date_to_iso, extracts_sql.COMPACT_DATES_TO_ISO),
     (extracts.rule_null_yield, extracts_sql.RULE_NULL_YIELD),
+    (extracts.late_extract_rows, extracts_sql.LATE_EXTRACT_ROWS),
+    (extracts.orphan_exposures, extracts_sql.ORPHAN_EXPOSURES),
     (batch.validate_mapping_sheets, batch_sql.SHEET_PROBLEMS),
     (batch.sheet_target_schema, batch_sql.TARGET_LAYOUT),
     (batch.convert_tables, batch_sql.CONVERT_TABLES),
