@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cutover.operators.report import read_report, render_text
 from cutover.plans import batch, risk
 from cutover.plans.sheet import SheetError
 
@@ -31,6 +32,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=["convert-tables", "convert-reconcile", "reconcile", "resume"])
     parser.add_argument("--tables", required=True, help="folder of the input tables")
     parser.add_argument("--out", required=True, help="folder for converted tables and reports")
+    parser.add_argument("--print-report", action="store_true", help="print the saved report as text")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"cutover {args.command}").getOrCreate()
 
@@ -49,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"conversion failed: {exc}", file=sys.stderr)
         return 2
     counts.orderBy("run_date").show(1000, truncate=False)
+    if args.print_report:
+        print(render_text(read_report(spark, f"{args.out}/report")))
     bad = _mismatches(counts)
     if bad:
         print(f"{bad} run dates do not match; the report is under {args.out}", file=sys.stderr)

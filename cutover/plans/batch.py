@@ -22,7 +22,6 @@ from cutover.plans.convert import (
     RISK_MASTER,
     RUN_DATE,
     convert,
-    output_root,
     read_converted,
     rows_per_run_date,
     write_converted,
@@ -33,7 +32,7 @@ from cutover.plans.sheet import target_layout, validate_sheets
 from cutover.sources.delimited import CONVERTED_DIALECT, read_table_folder
 from cutover.sources.delimited import write_delimited as write_text_table
 from cutover.sources.inference import read_inferred
-from cutover.sources.tables import read_table
+from cutover.sources.tables import read_table, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +75,7 @@ def convert_tables(spark: SparkSession, folder: str, out: str | None = None) ->
     date, and counted from the written files. A failure never stops the other
     tables or dates.
     """
-    root = out or output_root(spark, "convert_tables")
+    root = out or work_folder(spark, "convert_tables")
     sheet = read_table(spark, folder, "mapping_rules")
     problems = validate_sheets(sheet, SOURCE_COLUMNS, DEFAULT_CUSTOM.keys())
     invalid = {r["table_nm"] for r in problems.where(F.col("severity") == "error").select("table_nm").distinct().collect()}
@@ -133,7 +132,7 @@ def convert_risk_exposure(
     """Converts every run date of the exposure extract with the risk_exposure
     sheet (trimmed copies, the exposure amount rule, run stamps), writes one
     headed converted-dialect folder per run date and returns the rows read back."""
-    path = out or output_root(spark, "risk_exposure")
+    path = out or work_folder(spark, "risk_exposure")
     extract = read_table(spark, folder, "exposure_extract", spread_by="run_date")
     converted = convert(extract, read_table(spark, folder, "mapping_rules"), RISK_EXPOSURE.table_nm, publn_id=publn_id)
     columns = [c for c in converted.columns if c != RUN_DATE]
@@ -182,7 +181,7 @@ def resume_convert_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_risk_current(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merges every run date's converted risk rows into a current-state target by key."""
-    path = target or output_root(spark, "risk_current")
+    path = target or work_folder(spark, "risk_current")
     rows = risk_conversion(spark, folder).select("risk_id", "risk_dmn_cd", "load_dt", "active_ind", "created_dt", "status_cd")
     return up.merge_into(
         spark, path, rows, ["risk_id", "risk_dmn_cd"], "load_dt", ["active_ind", "created_dt", "status_cd"]
@@ -197,7 +196,7 @@ def read_legacy(spark: SparkSession, folder: str) -> DataFrame:
 def write_delimited(spark: SparkSession, folder: str, out: str | None = None, single_file: bool = False) -> DataFrame:
     """Writes converted risk rows per load date in the converted-table dialect,
     replacing earlier output, and returns them read back with the same dialect."""
-    path = out or output_root(spark, "write_delimited")
+    path = out or work_folder(spark, "write_delimited")
     rows = risk_conversion(spark, folder).drop(RUN_DATE)
     data_columns = [c for c in rows.columns if c != "load_dt"]
     write_delimited_files(rows, path, single_file)

@@ -24,7 +24,6 @@ from cutover.plans.mapping import (
 )
 from cutover.plans.sheet import checked_rules, load_rules
 from cutover.sources.delimited import CONVERTED_DIALECT, read_table_folder, write_delimited
-from cutover.sources.tables import work_folder as output_root
 
 RUN_DATE = "run_date"
 # Columns of the two daily extracts, in file order.

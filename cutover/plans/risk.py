@@ -23,13 +23,12 @@ from cutover.plans.convert import (
     RISK_MASTER,
     RUN_DATE,
     convert,
-    output_root,
     read_converted,
     rows_per_run_date,
     write_converted,
 )
 from cutover.sources.inference import infer_types
-from cutover.sources.tables import materialize, read_table
+from cutover.sources.tables import materialize, read_table, work_folder
 
 # Target layout of the risk_master sheet.
 RISK_TARGETS = (
@@ -84,7 +83,7 @@ def convert_risk_master(
 ) -> DataFrame:
     """Converts every run date with the risk_master sheet and writes one headed
     converted-dialect folder per run date; returns the rows read back."""
-    path = out or output_root(spark, "risk_master")
+    path = out or work_folder(spark, "risk_master")
     write_converted(risk_conversion(spark, folder, publn_id), path)
     return read_converted(spark, path, RISK_TARGETS).drop(RUN_DATE)
 
@@ -249,7 +248,7 @@ def build_report(
 def recon_report(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Assembles the whole comparison into one report table, saves it to ``out``
     and returns the saved table."""
-    path = out or output_root(spark, "recon_report")
+    path = out or work_folder(spark, "recon_report")
     conv = risk_conversion(spark, folder)
     aligned = materialize(risk_alignment(spark, folder, conv), "aligned")
     report = build_report(
@@ -303,7 +302,7 @@ def reconcile_risk(spark: SparkSession, folder: str, out: str | None = None) ->
     """Converts and writes risk_master, then reconciles the written files with
     the legacy output: per run date counts, mismatches and verdict. The full
     report is saved beside the converted files."""
-    root = out or output_root(spark, "reconcile_risk")
+    root = out or work_folder(spark, "reconcile_risk")
     converted_path = f"{root}/converted"
     write_converted(risk_conversion(spark, folder), converted_path)
     return reconcile_written(spark, folder, converted_path, f"{root}/report")
@@ -313,7 +312,7 @@ def convert_and_reconcile_risk(spark: SparkSession, folder: str, out: str | None
     """Converts risk_master for every run date and, only after the conversion
     succeeded, reconciles the written output. One row per run date of the
     extract: rows written, pairing counts and verdict."""
-    root = out or output_root(spark, "convert_and_reconcile")
+    root = out or work_folder(spark, "convert_and_reconcile")
     converted_path = f"{root}/converted"
     write_converted(risk_conversion(spark, folder), converted_path)
     written = rows_per_run_date(spark, converted_path, RISK_TARGETS).withColumnRenamed(

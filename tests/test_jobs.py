@@ -189,3 +189,15 @@ def test_resume_redoes_unfinished_dates(spark, sf0001, work):
     full = {tuple(r) for r in risk.reconcile_risk(spark, sf0001, out=f"{work}/full").collect()}
     assert resumed and resumed <= full
     assert cli.main(["reconcile", "--tables", sf0001, "--out", f"{work}/cli"]) == 1
+
+
+def test_legacy_files_read_like_the_table(spark, sf0001, work):
+    from cutover.sources.inference import read_legacy_files
+
+    legacy = spark.read.parquet(f"{sf0001}/legacy_output.parquet")
+    path = f"{work}/legacy_csv"
+    legacy.write.mode("overwrite").option("header", "true").csv(path)
+    from_files = read_legacy_files(spark, path)
+    from_table = batch.read_legacy(spark, sf0001)
+    assert from_files.schema.simpleString() == from_table.schema.simpleString()
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
