@@ -7,10 +7,11 @@ multiplying. Every other output (counts, one-sided rows, differing cells,
 column statistics, samples, duplicate-key report) is a small aggregation or
 filter over the aligned table.
 
-Scale notes. The pairing never groups a whole key in one task: identical rows
-are counted together first, ranks come from a range-partitioned running sum,
-and both sides are paired by a full outer join on (partition columns, key,
-rank), which hashes a hot key's rows across all tasks (see
+Scale notes. The pairing never groups a whole key in one task: ranks come
+from a range-partitioned running count in which every row carries a unique
+salt as its last sort key, so even a key made of exact copies is split across
+slices; both sides are then paired by a full outer join on (partition columns,
+key, rank), which hashes a hot key's rows across all tasks (see
 ``cutover.operators.ranking``). ``align`` writes the ranked slices to the
 checkpoint folder, so calling it runs one job.
 Keys are matched as exact text with NULL and '' alike; compared values match
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cutover.functions.text import as_number, col_of, is_blank, values_match
-from cutover.operators.ranking import ranks
+from cutover.operators.ranking import row_ranks
 
 EQUAL = "equal"
 CHANGED = "changed"
@@ -92,14 +93,7 @@ def align(legacy: DataFrame, converted: DataFrame, spec: ReconSpec) -> DataFrame
     tuple_cols = [*spec.compare, *rk]
 
     both = _side(legacy, spec, "L").unionByName(_side(converted, spec, "C"))
-    weighted = both.groupBy(*group, *tuple_cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranks(
-        weighted,
-        group,
-        [F.col(c).asc_nulls_first() for c in tuple_cols],
-        weight="_n",
-        out="pair_rank",
-    )
+    ranked = row_ranks(both, group, [F.col(c).asc_nulls_first() for c in tuple_cols], out="pair_rank")
 
     def side(tag: str, prefix: str, marker: str) -> DataFrame:
         return ranked.where(F.col("_side") == tag).select(

@@ -130,3 +130,14 @@ def test_hot_group_is_split_across_slices(spark, work):
     assert slices >= 2
     starts = sorted(r.start for r in ranked.where(F.col("g") == "hot").collect())
     assert starts == list(range(6000))
+
+
+def test_group_of_identical_copies_is_split(spark, work):
+    # A third of the rows are exact copies of one row.
+    rows = [("hot", "x")] * 6000 + [(f"k{i}", "x") for i in range(12000)]
+    df = spark.createDataFrame(rows, "g string, o string")
+    path = f"{work}/copies"
+    ranked = ranking.row_ranks(df, ["g"], ["o"], "rank", num_partitions=8, work=path)
+    assert spark.read.parquet(path).where(F.col("g") == "hot").select("_slice").distinct().count() >= 2
+    assert sorted(r.rank for r in ranked.where(F.col("g") == "hot").collect()) == list(range(1, 6001))
+    assert ranked.where(F.col("g") != "hot").where(F.col("rank") != 1).count() == 0
