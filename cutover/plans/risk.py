@@ -251,8 +251,9 @@ def recon_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     path = out or work_folder(spark, "recon_report")
     conv = risk_conversion(spark, folder)
     aligned = materialize(risk_alignment(spark, folder, conv), "aligned")
+    counts = materialize(rc.outcome_counts(aligned, RISK_SPEC), "counts")
     report = build_report(
-        spark, aligned, read_table(spark, folder, "legacy_output"), conv
+        spark, aligned, read_table(spark, folder, "legacy_output"), conv, counts=counts
     )
     rp.save_report(report, path)
     return rp.read_report(spark, path).select("section", "item", "metric", "value")

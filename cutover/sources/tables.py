@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | None = None) -> DataFrame:
@@ -13,15 +14,16 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_by: str | Non
     With ``spread_by``, a table that arrives in fewer input splits than the
     session has task slots (a small file with one row group) is range-partitioned
     on that column over all slots before CPU-heavy work: each task then holds a
-    contiguous run of values (few output files per run date), and the sampled
-    bounds split a heavy value over several tasks. Large inputs already have
-    many splits and are left as they are.
+    contiguous run of values (few output files per run date), and a row hash
+    as second sort key lets the sampled bounds split a heavy value over several
+    tasks. Large inputs already have many splits and are left as they are.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread_by is not None:
         slots = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < slots:
-            df = df.repartitionByRange(slots, spread_by)
+            # A row hash after the run date lets the sampler split a heavy date.
+            df = df.repartitionByRange(slots, F.col(spread_by), F.xxhash64(*df.columns))
     return df
 
 
