@@ -1,0 +1 @@
+"""Field rules and text predicates as Spark column expressions."""

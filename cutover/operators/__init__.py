@@ -1,0 +1 @@
+"""Distributed operators: ranking, reconciliation, reports, lookups, profiles, run history, upsert."""

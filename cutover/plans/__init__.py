@@ -1,0 +1 @@
+"""Mapping sheets, conversion, and the jobs over a folder of input tables."""

@@ -1,0 +1 @@
+"""Streaming conversion and reconciliation."""
