@@ -3,8 +3,8 @@
 All profiles are aggregations. Exact distinct counts unpivot the table to
 (column, value) pairs and de-duplicate them with a partially aggregated
 group-by, so a value that fills a third of a column is combined map-side
-instead of landing whole in one task. Approximate profiles use HyperLogLog++
-sketches, one pass and no shuffle of values at all.
+instead of landing whole in one task. Approximate profiles use HyperLogLog
+sketches (mergeable, one pass, no shuffle of values at all).
 """
 
 from __future__ import annotations
@@ -18,8 +18,18 @@ from cutover.functions.rules import timestamp_to_date
 from cutover.functions.text import col_of, compact_date, iso_date, is_decimal_text
 from cutover.plans.sheet import Rule
 
-# Relative standard deviation of the approximate distinct counts.
-APPROX_RSD = 0.01
+# Log2 of the HLL sketch size: 2^14 buckets, about 0.8% relative error.
+HLL_LG_K = 14
+
+
+def distinct_sketch(c: Column) -> Column:
+    """An HLL sketch of the distinct non-NULL text values of ``c``.
+
+    The sketch library skips empty strings, so every value gets a fixed one-
+    character prefix first: '' is counted like any other value and distinct
+    values stay distinct.
+    """
+    return F.hll_sketch_agg(F.concat(F.lit("\u0001"), c.cast("string")), HLL_LG_K)
 # Words a yes/no flag may hold (compared trimmed and upper-cased).
 FLAG_WORDS = ("YES", "Y", "TRUE", "NO", "N", "FALSE")
 
@@ -57,14 +67,14 @@ def column_profile(df: DataFrame, table_name: str, columns: Sequence[str] | None
 
 
 def approx_column_distinct(
-    df: DataFrame, table_name: str, columns: Sequence[str] | None = None, rsd: float = APPROX_RSD
+    df: DataFrame, table_name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Per column: exact row count and an estimate of distinct non-NULL values,
-    all columns in one aggregation pass."""
+    all columns in one aggregation pass of HLL sketches."""
     columns = list(columns or df.columns)
     wide = df.agg(
         F.count(F.lit(1)).alias("_rows"),
-        *[F.approx_count_distinct(col_of(c), rsd).alias(f"d{i}") for i, c in enumerate(columns)],
+        *[F.hll_sketch_estimate(distinct_sketch(col_of(c))).alias(f"d{i}") for i, c in enumerate(columns)],
     )
     return wide.select(
         F.inline(

@@ -211,25 +211,26 @@ def write_delimited_files(rows: DataFrame, path: str, single_file: bool = False)
 
 def approx_key_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per run date: estimated distinct keys on each side and shared by both,
-    from HyperLogLog sketches (shared = legacy + converted - union)."""
+    from mergeable HLL sketches (shared = legacy + converted - union)."""
     def keys(df: DataFrame, date: str, side: str) -> DataFrame:
-        return df.select(
-            F.col(date).alias(RUN_DATE),
-            F.lit(side).alias("_side"),
-            F.struct(
-                F.coalesce("risk_id", F.lit("")).alias("k1"),
-                F.coalesce("risk_dmn_cd", F.lit("")).alias("k2"),
-            ).alias("_key"),
-        )
+        k1 = F.coalesce("risk_id", F.lit(""))
+        k2 = F.coalesce("risk_dmn_cd", F.lit(""))
+        # The first part's length makes the joined text a one-to-one key.
+        key = F.concat(F.length(k1).cast("string"), F.lit(":"), k1, k2)
+        return df.select(F.col(date).alias(RUN_DATE), F.lit(side).alias("_side"), key.alias("_key"))
 
     both = keys(read_table(spark, folder, "legacy_output"), RUN_DATE, "L").unionByName(
         keys(risk_conversion(spark, folder), "load_dt", "C")
     )
-    rsd = pf.APPROX_RSD
-    est = both.groupBy(RUN_DATE).agg(
-        F.approx_count_distinct(F.when(F.col("_side") == "L", F.col("_key")), rsd).alias("legacy_keys"),
-        F.approx_count_distinct(F.when(F.col("_side") == "C", F.col("_key")), rsd).alias("converted_keys"),
-        F.approx_count_distinct("_key", rsd).alias("_union"),
+    sketches = both.groupBy(RUN_DATE).agg(
+        pf.distinct_sketch(F.when(F.col("_side") == "L", F.col("_key"))).alias("_l"),
+        pf.distinct_sketch(F.when(F.col("_side") == "C", F.col("_key"))).alias("_c"),
+    )
+    est = sketches.select(
+        RUN_DATE,
+        F.hll_sketch_estimate("_l").alias("legacy_keys"),
+        F.hll_sketch_estimate("_c").alias("converted_keys"),
+        F.hll_sketch_estimate(F.hll_union("_l", "_c")).alias("_union"),
     )
     shared = F.greatest(
         F.lit(0),
