@@ -20,7 +20,7 @@ WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 #: Words a worker remembers beside the frequent ones; beyond that it starts anew.
-WORKER_WORDS = 500_000
+WORKER_WORDS = 1_000_000
 
 #: Punctuation that a tokenizer splits off the letters before it. Not the
 #: apostrophe (contractions) or angle brackets (special tokens).
