@@ -161,7 +161,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str
     bound_batches(spark)
     known = labels.where(F.col("toxic").isin(0, 1) & ~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     kept = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 4
-    labelled = docs.where(~_held_out()).select("doc_id", "text").join(known, "doc_id").withColumn("kept", kept)
+
+    def distinct(texts: pa.Array) -> pa.Array:
+        return pa.array([" ".join(words_of(t)) for t in texts.to_pylist()], pa.string())
+
+    # Only the distinct words travel to the labels, and the same way at every size.
+    words = docs.where(~_held_out()).select("doc_id", F.arrow_udf(distinct, "string")("text").alias("text"))
+    labelled = words.join(known.hint("merge"), "doc_id").withColumn("kept", kept)
     ranked = count_expressions(labelled).withColumn("texts", sum(F.col(n) for n in _COUNTS))
     table = ranked.where(F.col("texts") >= LEAST_TEXTS).orderBy(F.desc("texts"), "expression").limit(EXPRESSIONS).toPandas()
     counts = [table[n].to_numpy() for n in _COUNTS]
@@ -179,8 +185,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str
         return F.arrow_udf(run, "double")
 
     # Calibration needs no more than the number of texts at each rounded score.
-    tried = labelled.where("kept").select("toxic", F.round(compared(0)("text"), 2).alias("x"))
-    steps = tried.groupBy("toxic", "x").count().toPandas()
+    tried = docs.where(~_held_out() & kept).select("doc_id", F.round(compared(0)("text"), 2).alias("x"))
+    steps = tried.join(known, "doc_id").groupBy("toxic", "x").count().toPandas()
     steps = steps.loc[steps.index.repeat(steps["count"].clip(upper=10_000))]
     slope, shift = calibrate(steps["x"].to_numpy(float), steps["toxic"].to_numpy(float))
     return lambda text: 1 / (1 + F.exp(-(compared(1)(text) * slope + shift)))
