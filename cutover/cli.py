@@ -27,6 +27,13 @@ def _mismatches(counts) -> int:
     return counts.where(~F.col("verdict")).count()
 
 
+def _print_rows(df) -> None:
+    """Prints every row, fetching them part by part."""
+    print(*df.columns, sep="\t")
+    for row in df.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="cutover")
     parser.add_argument("command", choices=["convert-tables", "convert-reconcile", "reconcile", "resume"])
@@ -38,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "convert-tables":
         status = batch.convert_tables(spark, args.tables, out=args.out)
-        status.orderBy("table_nm", "run_date").show(1000, truncate=False)
+        _print_rows(status.orderBy("table_nm", "run_date"))
         return 2 if status.where(F.col("status") == "failed").take(1) else 0
     try:
         if args.command == "convert-reconcile":
@@ -50,9 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     except SheetError as exc:
         print(f"conversion failed: {exc}", file=sys.stderr)
         return 2
-    counts.orderBy("run_date").show(1000, truncate=False)
+    _print_rows(counts.orderBy("run_date"))
     if args.print_report:
-        print(render_text(read_report(spark, f"{args.out}/report")))
+        for line in render_text(read_report(spark, f"{args.out}/report")):
+            print(line)
     bad = _mismatches(counts)
     if bad:
         print(f"{bad} run dates do not match; the report is under {args.out}", file=sys.stderr)

@@ -37,7 +37,8 @@ EXPAND_CHUNK = 100_000
 
 
 def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Slices grow with the input: as many as it has splits, at least the usual number."""
+    return max(df.rdd.getNumPartitions(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def split_weights(df: DataFrame, weight: str, chunk: int = EXPAND_CHUNK) -> DataFrame:

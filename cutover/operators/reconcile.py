@@ -79,6 +79,11 @@ def _side(df: DataFrame, spec: ReconSpec, tag: str) -> DataFrame:
     )
 
 
+def _blank_as_null(column: str) -> Column:
+    """NULL and '' match, so they must also sort as one value."""
+    return F.when(F.col(column).cast("string") != "", F.col(column))
+
+
 def align(legacy: DataFrame, converted: DataFrame, spec: ReconSpec) -> DataFrame:
     """Pairs both sides by key and rank and labels each pair or one-sided row.
 
@@ -93,7 +98,7 @@ def align(legacy: DataFrame, converted: DataFrame, spec: ReconSpec) -> DataFrame
     tuple_cols = [*spec.compare, *rk]
 
     both = _side(legacy, spec, "L").unionByName(_side(converted, spec, "C"))
-    ranked = row_ranks(both, group, [F.col(c).asc_nulls_first() for c in tuple_cols], out="pair_rank")
+    ranked = row_ranks(both, group, [_blank_as_null(c).asc_nulls_first() for c in tuple_cols], out="pair_rank")
 
     def side(tag: str, prefix: str, marker: str) -> DataFrame:
         return ranked.where(F.col("_side") == tag).select(
@@ -192,24 +197,25 @@ def cell_diffs(aligned: DataFrame, spec: ReconSpec) -> DataFrame:
     )
 
 
-def column_stats(aligned: DataFrame, spec: ReconSpec) -> DataFrame:
-    """Per compared column over all pairs: unequal pairs, pairs with exactly one
+def column_stats(aligned: DataFrame, spec: ReconSpec, each: bool = False) -> DataFrame:
+    """Per compared column over all pairs, or for ``each`` value of the ``by`` columns: unequal pairs, pairs with exactly one
     blank value, and the largest absolute difference among unequal numeric pairs.
 
     One aggregation pass for all columns, turned into rows afterwards.
     """
-    paired = aligned.where(F.col("in_legacy") & F.col("in_converted"))
+    paired = F.col("in_legacy") & F.col("in_converted")
     aggs = []
     for i, c in enumerate(spec.compare):
         left, right = F.col(spec.legacy(c)), F.col(spec.converted(c))
-        unequal = ~values_match(left, right)
+        unequal = paired & ~values_match(left, right)
         diff = F.abs(as_number(left) - as_number(right))
         aggs += [
             _count_if(unequal).alias(f"u{i}"),
-            _count_if(is_blank(left) != is_blank(right)).alias(f"n{i}"),
+            _count_if(paired & (is_blank(left) != is_blank(right))).alias(f"n{i}"),
             F.max(F.when(unequal, diff)).alias(f"d{i}"),
         ]
-    wide = paired.agg(*aggs)
+    by = spec.by if each else ()
+    wide = aligned.groupBy(*by).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
@@ -221,7 +227,7 @@ def column_stats(aligned: DataFrame, spec: ReconSpec) -> DataFrame:
             for i, c in enumerate(spec.compare)
         ]
     )
-    return wide.select(F.inline(rows))
+    return wide.select(*by, F.inline(rows))
 
 
 def duplicate_keys(aligned: DataFrame, spec: ReconSpec) -> DataFrame:
@@ -251,8 +257,9 @@ def duplicate_keys(aligned: DataFrame, spec: ReconSpec) -> DataFrame:
     )
 
 
-def samples(aligned: DataFrame, spec: ReconSpec, n: int = 10) -> DataFrame:
-    """Up to ``n`` examples per differing column and per one-sided set.
+def samples(aligned: DataFrame, spec: ReconSpec, n: int = 10, each: bool = False) -> DataFrame:
+    """Up to ``n`` examples per differing column and per one-sided set, over all
+    rows or for ``each`` value of the ``by`` columns.
 
     Examples are the lowest (by columns, keys) in text order, so they are
     repeatable. Columns: group, rank, the by columns, keys, legacy_value,
@@ -276,7 +283,7 @@ def samples(aligned: DataFrame, spec: ReconSpec, n: int = 10) -> DataFrame:
         F.lit(None).cast("string").alias("legacy_value"),
         F.lit(None).cast("string").alias("converted_value"),
     )
-    order = Window.partitionBy("group").orderBy(
+    order = Window.partitionBy("group", *(spec.by if each else ())).orderBy(
         *[F.col(c).cast("string").asc_nulls_first() for c in [*spec.by, *spec.keys]]
     )
     return (

@@ -28,13 +28,14 @@ def run_status(run_log: DataFrame) -> DataFrame:
     spent (whole seconds of finished lines) and rows converted by the final line."""
     lines = distinct_lines(run_log)
     seconds = F.timestamp_diff("SECOND", F.col("started_at"), F.col("ended_at"))
-    return lines.groupBy(*RUN).agg(
+    state = lines.groupBy(*RUN).agg(
         F.count(F.lit(1)).cast("long").alias("attempts"),
         _latest("status").alias("final_status"),
         F.count_if(F.col("status") == "FAILED").cast("long").alias("failures"),
         F.coalesce(F.sum(F.when(F.col("ended_at").isNotNull(), seconds)), F.lit(0)).cast("long").alias("seconds"),
         _latest("rows_out").cast("long").alias("rows_out"),
     )
+    return state.withColumn("rows_out", F.when(F.col("final_status") == "SUCCESS", F.col("rows_out")))
 
 
 def runs_to_redo(run_log: DataFrame, tables: DataFrame, convert_stage: str = "convert",

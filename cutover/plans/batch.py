@@ -22,6 +22,7 @@ from cutover.plans.convert import (
     RISK_MASTER,
     RUN_DATE,
     convert,
+    own_run_dates,
     read_converted,
     rows_per_run_date,
     write_converted,
@@ -66,6 +67,21 @@ def _status_rows(dates: DataFrame, table_nm: str, status: str, reason: str | Non
     )
 
 
+def _convert_each_date(extract: DataFrame, sheet: DataFrame, table: str, path: str) -> list[str]:
+    """Converts and writes run dates one at a time; returns those that fail."""
+    failed = []
+    for (date,) in extract.select(RUN_DATE).distinct().collect():
+        try:
+            one = extract.where(F.col(RUN_DATE) == date)
+            converted = convert(one, sheet, table)
+            write_converted(converted, path)
+            own_run_dates(one, converted, path)
+        except Exception as exc:
+            log.error("conversion of %s for %s failed: %s", table, date, exc)
+            failed.append(date)
+    return failed
+
+
 def convert_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Converts every driver-list table for every run date with one session.
 
@@ -81,7 +97,7 @@ def convert_tables(spark: SparkSession, folder: str, out: str | None = None) ->
     invalid = {r["table_nm"] for r in problems.where(F.col("severity") == "error").select("table_nm").distinct().collect()}
     with_sheet = {r["table_nm"] for r in sheet.select("table_nm").distinct().collect()}
     tables = [r["table_nm"] for r in read_table(spark, folder, "driver_list").select("table_nm").distinct().collect()]
-    extracts = {t: read_table(spark, folder, name, spread_by=RUN_DATE) for t, name in EXTRACT_OF.items()}
+    extracts = {t: read_table(spark, folder, name) for t, name in EXTRACT_OF.items()}
     dates = extracts[RISK_MASTER.table_nm].select(RUN_DATE).unionByName(
         extracts[RISK_EXPOSURE.table_nm].select(RUN_DATE)
     ).distinct()
@@ -99,25 +115,27 @@ def convert_tables(spark: SparkSession, folder: str, out: str | None = None) ->
             continue
         extract = extracts[table]
         path = f"{root}/{table}"
+        converted = convert(extract, sheet, table)
+        columns = [c for c in converted.columns if c != RUN_DATE]
         try:
-            converted = convert(extract, sheet, table)
-            columns = [c for c in converted.columns if c != RUN_DATE]
+            failed = []
             write_converted(converted, path)
-            written = rows_per_run_date(spark, path, columns)
+            if out:
+                own_run_dates(extract, converted, path)
         except Exception as exc:
-            log.error("conversion of %s failed: %s", table, exc)
-            results.append(_status_rows(dates, table, "failed", "error"))
-            continue
+            log.error("conversion of %s failed, taking its run dates one by one: %s", table, exc)
+            failed = _convert_each_date(extract, sheet, table, path)
+        written = rows_per_run_date(spark, path, columns)
         present = extract.select(RUN_DATE).distinct().withColumn("_present", F.lit(True))
+        state = dates.join(present, RUN_DATE, "left").join(written, RUN_DATE, "left")
+        reason = F.when(F.col("_present").isNull(), "no_extract").when(F.col(RUN_DATE).isin(*failed), "error")
         results.append(
-            dates.join(present, RUN_DATE, "left")
-            .join(written, RUN_DATE, "left")
-            .select(
+            state.select(
                 F.lit(table).alias("table_nm"),
                 RUN_DATE,
-                F.when(F.col("_present"), F.lit("converted")).otherwise(F.lit("failed")).alias("status"),
-                F.when(F.col("_present"), F.lit(None).cast("string")).otherwise(F.lit("no_extract")).alias("reason"),
-                F.when(F.col("_present"), F.coalesce("rows_written", F.lit(0))).cast("long").alias("rows_written"),
+                F.when(reason.isNull(), "converted").otherwise("failed").alias("status"),
+                reason.alias("reason"),
+                F.when(reason.isNull(), F.coalesce("rows_written", F.lit(0))).cast("long").alias("rows_written"),
             )
         )
     out_df = results[0]
@@ -133,11 +151,14 @@ def convert_risk_exposure(
     sheet (trimmed copies, the exposure amount rule, run stamps), writes one
     headed converted-dialect folder per run date and returns the rows read back."""
     path = out or work_folder(spark, "risk_exposure")
-    extract = read_table(spark, folder, "exposure_extract", spread_by="run_date")
+    extract = read_table(spark, folder, "exposure_extract")
     converted = convert(extract, read_table(spark, folder, "mapping_rules"), RISK_EXPOSURE.table_nm, publn_id=publn_id)
     columns = [c for c in converted.columns if c != RUN_DATE]
     write_converted(converted, path)
-    return read_converted(spark, path, columns).drop(RUN_DATE)
+    written = read_converted(spark, path, columns)
+    if out:
+        written = written.where(F.col(RUN_DATE).isin(*own_run_dates(extract, converted, path)))
+    return written.drop(RUN_DATE)
 
 
 def enforce_target_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +227,7 @@ def write_delimited(spark: SparkSession, folder: str, out: str | None = None, si
 
 def write_delimited_files(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes rows as headed converted-dialect files, one folder per load date."""
-    write_text_table(rows, path, CONVERTED_DIALECT, partition_by=["load_dt"], single_file=single_file)
+    write_text_table(rows, path, CONVERTED_DIALECT, partition_by=["load_dt"], single_file=single_file, replace_all=True)
 
 
 def approx_key_overlap(spark: SparkSession, folder: str) -> DataFrame:

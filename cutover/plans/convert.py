@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,6 +98,20 @@ def write_converted(
     )
 
 
+def own_run_dates(extract: DataFrame, converted: DataFrame, path: str, run_date_column: str = RUN_DATE) -> list[str]:
+    """The run dates of an extract, after its conversion was written over earlier output.
+
+    A run date whose rows all disappeared wrote nothing, so its earlier files are
+    replaced by an empty headed one here. Both lists hold run dates only.
+    """
+    dates = [r[0] for r in extract.select(run_date_column).distinct().collect()]
+    filled = {r[0] for r in converted.select(run_date_column).distinct().collect()}
+    nothing = converted.drop(run_date_column).limit(0)
+    for date in set(dates) - filled:
+        write_delimited(nothing, f"{path}/{run_date_column}={quote(str(date))}", CONVERTED_DIALECT)
+    return dates
+
+
 def read_converted(
     spark: SparkSession,
     path: str,

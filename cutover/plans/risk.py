@@ -23,8 +23,8 @@ from cutover.plans.convert import (
     RISK_MASTER,
     RUN_DATE,
     convert,
+    own_run_dates,
     read_converted,
-    rows_per_run_date,
     write_converted,
 )
 from cutover.sources.inference import infer_types
@@ -51,13 +51,13 @@ RISK_SPEC = rc.ReconSpec(
 
 def risk_conversion(spark: SparkSession, folder: str, publn_id: str | None = None) -> DataFrame:
     """The risk_master conversion of every run date, with ``run_date`` kept last."""
-    extract = read_table(spark, folder, "risk_extract", spread_by="run_date")
+    extract = read_table(spark, folder, "risk_extract")
     sheet = read_table(spark, folder, "mapping_rules")
     return convert(extract, sheet, RISK_MASTER.table_nm, publn_id=publn_id)
 
 
 def legacy_side(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "legacy_output", spread_by="run_date").drop("publn_id")
+    return read_table(spark, folder, "legacy_output").drop("publn_id")
 
 
 def converted_side(converted: DataFrame) -> DataFrame:
@@ -78,14 +78,31 @@ def risk_alignment(spark: SparkSession, folder: str, converted: DataFrame | None
 # Conversion -----------------------------------------------------------------
 
 
+def write_risk_conversion(
+    spark: SparkSession, folder: str, path: str, earlier: bool, publn_id: str | None = None
+) -> list[str] | None:
+    """Writes the conversion of every run date under ``path``. Where ``earlier``
+    output may lie there, also clears run dates that gave no rows and returns
+    the run dates that are this run's."""
+    converted = risk_conversion(spark, folder, publn_id)
+    write_converted(converted, path)
+    return own_run_dates(read_table(spark, folder, "risk_extract"), converted, path) if earlier else None
+
+
+def written_rows(spark: SparkSession, path: str, dates: list[str] | None) -> DataFrame:
+    """Converted rows read back, of some run dates or (None) all."""
+    written = read_converted(spark, path, RISK_TARGETS)
+    return written if dates is None else written.where(F.col(RUN_DATE).isin(*dates))
+
+
 def convert_risk_master(
     spark: SparkSession, folder: str, out: str | None = None, publn_id: str | None = None
 ) -> DataFrame:
     """Converts every run date with the risk_master sheet and writes one headed
     converted-dialect folder per run date; returns the rows read back."""
     path = out or work_folder(spark, "risk_master")
-    write_converted(risk_conversion(spark, folder, publn_id), path)
-    return read_converted(spark, path, RISK_TARGETS).drop(RUN_DATE)
+    dates = write_risk_conversion(spark, folder, path, earlier=out is not None, publn_id=publn_id)
+    return written_rows(spark, path, dates).drop(RUN_DATE)
 
 
 # Reconciliation outputs -------------------------------------------------------
@@ -229,18 +246,20 @@ def build_report(
     converted: DataFrame,
     n: int = 10,
     counts: DataFrame | None = None,
+    per_date: bool = False,
 ) -> DataFrame:
     """The whole comparison as (scope, section, item, metric, value) rows.
     ``counts`` (``outcome_counts`` of ``aligned``) may be passed in when the
-    caller already has them."""
+    caller already has them. ``per_date`` gives column statistics and samples for
+    each run date instead of over all."""
     counts = counts if counts is not None else rc.outcome_counts(aligned, RISK_SPEC)
     agree = rc.same_columns(legacy, converted, IGNORED)
     summary = summary_of(counts, len(_compared_columns(legacy)), len(_compared_columns(converted)))
     return rp.assemble(
         schema_diff_of(spark, legacy, converted),
         summary,
-        rc.column_stats(aligned, RISK_SPEC),
-        rc.samples(aligned, RISK_SPEC, n),
+        rc.column_stats(aligned, RISK_SPEC, per_date),
+        rc.samples(aligned, RISK_SPEC, n, per_date),
         verdicts(counts, agree),
     )
 
@@ -268,23 +287,27 @@ def reconcile_written(
     converted_path: str,
     report_path: str,
     run_dates: list[str] | None = None,
+    partial: bool = False,
 ) -> DataFrame:
     """Reconciles converted files already written at ``converted_path`` with the
-    legacy output (all run dates, or only ``run_dates``); saves the report and
-    returns per run date counts and verdict."""
-    written = read_converted(spark, converted_path, RISK_TARGETS)
+    legacy output and returns per run date counts and verdict.
+
+    The converted side holds all run dates, or only ``run_dates``. The full report
+    is saved per run date. A ``partial`` run also takes only those run dates of
+    the legacy output, and replaces only their reports."""
+    written = written_rows(spark, converted_path, run_dates)
     legacy_full = read_table(spark, folder, "legacy_output")
     legacy = legacy_side(spark, folder)
-    if run_dates is not None:
-        written = written.where(F.col(RUN_DATE).isin(*run_dates))
+    if partial:
         legacy = legacy.where(F.col(RUN_DATE).isin(*run_dates))
     aligned = materialize(rc.align(legacy, converted_side(written), RISK_SPEC), "aligned")
     agree = rc.same_columns(legacy_full, written, IGNORED)
     counts = materialize(rc.outcome_counts(aligned, RISK_SPEC), "counts")
-    report = build_report(spark, aligned, legacy_full, written, counts=counts)
-    rp.save_report(report, report_path)
+    report = build_report(spark, aligned, legacy_full, written, counts=counts, per_date=True)
+    rp.save_report(report, report_path, partial)
     return counts.select(
         RUN_DATE,
+        "converted_rows",
         "equal",
         "changed",
         "legacy_only",
@@ -305,8 +328,8 @@ def reconcile_risk(spark: SparkSession, folder: str, out: str | None = None) ->
     report is saved beside the converted files."""
     root = out or work_folder(spark, "reconcile_risk")
     converted_path = f"{root}/converted"
-    write_converted(risk_conversion(spark, folder), converted_path)
-    return reconcile_written(spark, folder, converted_path, f"{root}/report")
+    dates = write_risk_conversion(spark, folder, converted_path, earlier=out is not None)
+    return reconcile_written(spark, folder, converted_path, f"{root}/report", dates).drop("converted_rows")
 
 
 def convert_and_reconcile_risk(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -315,20 +338,18 @@ def convert_and_reconcile_risk(spark: SparkSession, folder: str, out: str | None
     extract: rows written, pairing counts and verdict."""
     root = out or work_folder(spark, "convert_and_reconcile")
     converted_path = f"{root}/converted"
-    write_converted(risk_conversion(spark, folder), converted_path)
-    written = rows_per_run_date(spark, converted_path, RISK_TARGETS).withColumnRenamed(
-        "rows_written", "converted_rows"
-    )
-    counts = reconcile_written(spark, folder, converted_path, f"{root}/report")
+    own = write_risk_conversion(spark, folder, converted_path, earlier=out is not None)
+    counts = reconcile_written(spark, folder, converted_path, f"{root}/report", own)
     dates = read_table(spark, folder, "risk_extract").select(RUN_DATE).distinct()
+    # A run date with no rows on either side has nothing that differs.
+    agree = rc.same_columns(read_table(spark, folder, "legacy_output"), written_rows(spark, converted_path, own), IGNORED)
     return (
-        dates.join(written, RUN_DATE, "left")
-        .join(counts, RUN_DATE, "left")
+        dates.join(counts, RUN_DATE, "left")
         .select(
             RUN_DATE,
             F.coalesce("converted_rows", F.lit(0)).cast("long").alias("converted_rows"),
             *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("equal", "changed", "legacy_only", "converted_only")],
-            F.coalesce("verdict", F.lit(False)).alias("verdict"),
+            F.coalesce("verdict", F.lit(agree)).alias("verdict"),
         )
     )
 
@@ -353,8 +374,11 @@ def resume_risk_master(spark: SparkSession, folder: str, out: str) -> DataFrame:
         return spark.createDataFrame([], reconcile_counts_schema())
     extract = read_table(spark, folder, "risk_extract").where(F.col(RUN_DATE).isin(*dates))
     sheet = read_table(spark, folder, "mapping_rules")
-    write_converted(convert(extract, sheet, RISK_MASTER.table_nm), f"{out}/converted")
-    return reconcile_written(spark, folder, f"{out}/converted", f"{out}/report", dates)
+    converted = convert(extract, sheet, RISK_MASTER.table_nm)
+    write_converted(converted, f"{out}/converted")
+    own_run_dates(extract, converted, f"{out}/converted")
+    counts = reconcile_written(spark, folder, f"{out}/converted", f"{out}/report", dates, partial=True)
+    return counts.drop("converted_rows")
 
 
 def reconcile_counts_schema() -> str:

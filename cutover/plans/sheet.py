@@ -213,7 +213,7 @@ def validate_sheets(
         (
             "missing_length",
             (fn == "gen_str_prefix")
-            & ~F.coalesce(length.rlike(INTEGER_PATTERN), F.lit(False)),
+            & ~F.coalesce(length.rlike(INTEGER_PATTERN) & (length.try_cast("bigint") > 0), F.lit(False)),
         ),
         ("unknown_audit_column", (fn == GENERATED) & ~F.coalesce(F.lower(tgt).isin(*AUDIT_COLUMNS), F.lit(False))),
         ("unregistered_custom", (fn == CUSTOM) & F.col("c_table").isNull()),
