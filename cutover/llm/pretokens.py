@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 
@@ -19,8 +19,9 @@ import numpy as np
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
-#: Words a worker remembers beside the frequent ones; beyond that it starts anew.
-WORKER_WORDS = 1_000_000
+#: Words a worker remembers beside the frequent ones. Beyond that it forgets the
+#: later half: words met first are mostly the common ones.
+WORKER_WORDS = 600_000
 
 #: Punctuation that a tokenizer splits off the letters before it. Not the
 #: apostrophe (contractions) or angle brackets (special tokens).
@@ -84,7 +85,7 @@ class WordCache:
         """For each text, the values of its words in order."""
         words = [WORD.findall(t) for t in texts]
         if len(self.known) > self.limit:
-            self.known = dict(self.frequent)
+            self.known = dict(islice(self.known.items(), self.limit // 2))
         self._learn(list(set(chain.from_iterable(words)).difference(self.known)))
         return [list(map(self.known.__getitem__, w)) for w in words]
 
