@@ -26,6 +26,9 @@ SEQUENCE_TOKENS = 4096
 #: Pieces of one length that are ranked together in one task.
 RANKED_TOGETHER = 250_000
 
+#: Words a worker remembers; few, as other stages of a pipeline share its memory.
+REMEMBERED_WORDS = 300_000
+
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -47,7 +50,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS,
     schema = pa.schema(fields)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_cache(shared.value)
+        cache = worker_cache(shared.value, limit=REMEMBERED_WORDS)
         for batch in batches:
             names = iter(batch.column(0).to_pylist())
             for group in text_groups(batch.column(1).to_pylist()):

@@ -96,10 +96,10 @@ class WordCache:
         return [sum(v) for v in self.look_up(texts)]
 
 
-def worker_cache(tokenizer: str, lengths: bool = False, frequent: dict | None = None) -> WordCache:
+def worker_cache(tokenizer: str, lengths: bool = False, frequent: dict | None = None, limit: int = WORKER_WORDS) -> WordCache:
     """This worker process's cache for a tokenizer file's content; it outlives a task."""
     key = (hashlib.sha1(tokenizer.encode()).digest(), lengths, len(frequent or {}))
     if key not in _workers:
         _workers.clear()
-        _workers[key] = WordCache(tokenizer, lengths, frequent)
+        _workers[key] = WordCache(tokenizer, lengths, frequent, limit)
     return _workers[key]

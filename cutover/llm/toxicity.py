@@ -78,6 +78,14 @@ def count_expressions(labelled: DataFrame) -> DataFrame:
     return words.select(F.explode(beginnings).alias("expression"), *_COUNTS).groupBy("expression").agg(*sums)
 
 
+def longest_known(expression: str, known: dict[str, float]) -> float:
+    """The value of the longest known beginning of an expression, else 0."""
+    for end in range(len(expression), 1, -1):
+        if (found := known.get(expression[:end])) is not None:
+            return found
+    return 0.0
+
+
 class WordScores(dict):
     """For each word, how much likelier it is among toxic texts: the difference
     of its log-probabilities beyond the margin, else 0."""
@@ -89,12 +97,7 @@ class WordScores(dict):
     def __missing__(self, word: str) -> float:
         if len(self) > WORDS_AT_ONCE:
             self.clear()
-        whole, score = word + "$", 0.0
-        for end in range(len(whole), 1, -1):
-            if (found := self.expressions.get(whole[:end])) is not None:
-                score = found
-                break
-        self[word] = score
+        score = self[word] = longest_known(word + "$", self.expressions)
         return score
 
     def text(self, text: str | None) -> float:
@@ -116,7 +119,12 @@ def compare_models(expressions: list[str], ordinary: np.ndarray, toxic: np.ndarr
     with np.errstate(divide="ignore"):
         ratio = np.log(p[1]) - np.log(p[0])
     ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
-    return {e: float(r) for e, r, k in zip(expressions, ratio, known) if k}
+    found: dict[str, float] = {}
+    for r, _, e in sorted(((float(r), len(e), e) for e, r, k in zip(expressions, ratio, known) if k), key=lambda x: x[1]):
+        # An expression that says the same as its beginning need not be held.
+        if r != longest_known(e[:-1], found):
+            found[e] = r
+    return found
 
 
 def calibrate(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
