@@ -10,7 +10,9 @@ are stored once: the first is the response, the others revisit it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -122,14 +124,12 @@ def warc_record(record: ArcRecord, source: int, first: int) -> bytes:
 
 def read_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The header fields and block of each record of a compressed WARC archive."""
-    while data:
-        member = zlib.decompressobj(31)
-        record = member.decompress(data) + member.flush()
-        data = member.unused_data
-        if record:
-            head, _, rest = record.partition(b"\r\n\r\n")
-            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-            yield fields, rest[: int(fields["Content-Length"])]
+    with gzip.open(io.BytesIO(data)) as records:
+        while records.readline():  # the version line of the next record
+            lines = iter(records.readline, b"\r\n")
+            fields = dict(line.decode().rstrip("\r\n").split(": ", 1) for line in lines)
+            yield fields, records.read(int(fields["Content-Length"]))
+            records.read(4)
 
 
 def convert_archives(archives: DataFrame, path: str) -> None:
