@@ -5,6 +5,10 @@ a placeholder of that kind. Texts and items are compared by windows of these
 templates, looked up in a hash table of the items' windows. Then the values
 behind the placeholders are checked: an item asked again with new values still
 replaces each value by one other throughout.
+
+Only capitals tell a name from other words, and a copy may be written in other
+ones. So windows are also looked up with names standing for themselves in lower
+case; there, an item is found in any letter case if its names are the same.
 """
 
 from __future__ import annotations
@@ -30,7 +34,10 @@ LEAST_PLAIN = 2
 ITEM_CHARACTERS = 50_000_000
 REMEMBERED_WORDS = 500_000
 
-NUMBER, NAME, UNIT, OTHER = 0, 1, 2, -1
+#: Kinds of words, which are also the codes of their placeholders.
+NUMBER, NAME, UNIT, PLAIN = range(4)
+#: Codes of words that no item holds, and of the first word that one does.
+OTHER, FIRST_WORD = 3, 4
 _FOUND = pa.schema([("item_id", pa.int64()), ("share", pa.float64()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("same_values", pa.bool_())])
 _FOUND_TYPE = pa.struct(list(_FOUND))
 _EDGES = "\"'()[]{}.,;:!?*_"
@@ -44,15 +51,20 @@ UNITS = frozenset(
 )
 
 
-def template_word(word: str) -> str | int:
-    """A word of a template: the word in lower case, or the kind of its placeholder."""
+def kind_and_word(word: str) -> tuple[int, str]:
+    """The kind of a word, and the word in lower case without marks around it."""
     bare = word.strip(_EDGES) or word
+    lower = bare.casefold()
     if _NUMBER.fullmatch(bare):
-        return NUMBER
-    lower = bare.lower()
+        return NUMBER, lower
     if lower in UNITS:
-        return UNIT
-    return NAME if bare[:1].isupper() and bare[1:].islower() else lower
+        return UNIT, lower
+    return NAME if bare[:1].isupper() and bare[1:].islower() else PLAIN, lower
+
+
+def templates(kinds: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a text's words with placeholders for names, and with names as words."""
+    return np.where(kinds == PLAIN, words, kinds), np.where((kinds == PLAIN) | (kinds == NAME), words, kinds)
 
 
 class Items:
@@ -60,24 +72,32 @@ class Items:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.words = {key: text.split() for key, text in items}
-        self.codes: dict[str | int, int] = {NUMBER: NUMBER, NAME: NAME, UNIT: UNIT}
+        self.codes: dict[str, int] = {}
+        self.seen: dict[str, int] = {}
         rows, windows = [], []
+        #: For each item, the words that windows of either template cover.
+        self.coverable: dict[int, list[set[int]]] = {}
         for key, words in self.words.items():
-            codes = [self.codes.setdefault(w, len(self.codes)) for w in map(template_word, words)]
-            for at in range(len(codes) - WINDOW + 1):
-                window = codes[at : at + WINDOW]
-                if sum(c > UNIT for c in window) >= LEAST_PLAIN:
-                    rows.append((key, at))
-                    windows.append(window)
+            for _, word in map(kind_and_word, words):
+                self.codes.setdefault(word, len(self.codes) + FIRST_WORD)
+            found: dict[tuple[int, ...], None] = {}
+            covered = []
+            for codes in templates(*self.encode(words)):
+                places = set()
+                for at in range(len(codes) - WINDOW + 1):
+                    window = codes[at : at + WINDOW].tolist()
+                    if sum(c >= FIRST_WORD for c in window) >= LEAST_PLAIN:
+                        found[at, *window] = None
+                        places.update(range(at, at + WINDOW))
+                if places:
+                    covered.append(places)
+            self.coverable[key] = covered
+            rows += [(key, at) for at, *_ in found]
+            windows += [window for _, *window in found]
         self.windows = np.array(windows, np.int64).reshape(-1, WINDOW)
         hashes = self.hash(self.windows.ravel())[::WINDOW] if rows else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.windows, self.rows = hashes[order], self.windows[order], [rows[k] for k in order]
-        covered = defaultdict(set)
-        for key, at in rows:
-            covered[key].update(range(at, at + WINDOW))
-        self.coverable = {key: len(at) for key, at in covered.items()}
-        self.seen: dict[str, int] = {}
 
     @staticmethod
     def hash(codes: np.ndarray) -> np.ndarray:
@@ -88,30 +108,37 @@ class Items:
         return total
 
     def code(self, word: str) -> int:
+        """A word's code and kind in one number."""
         if len(self.seen) > REMEMBERED_WORDS:
             self.seen.clear()
-        code = self.seen[word] = self.codes.get(template_word(word), OTHER)
+        kind, lower = kind_and_word(word)
+        code = self.seen[word] = self.codes.get(lower, OTHER) << 2 | kind
         return code
 
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The kinds and codes of words."""
+        seen, code = self.seen.get, self.code
+        both = np.array([c if (c := seen(w)) is not None else code(w) for w in words], np.int64)
+        return both & 3, both >> 2
+
     def find(self, text: str | None) -> Iterator[tuple[int, float, int, int, bool]]:
         """Items in a text: key, share of the item's words found, first and last
         word of the place in the text, and whether all its values are the same."""
         words = (text or "").split()
         if len(words) < WINDOW or not self.rows:
             return
-        seen, code = self.seen.get, self.code
-        codes = np.array([c if (c := seen(w)) is not None else code(w) for w in words], np.int64)
-        hashes = self.hash(codes)
-        first = np.searchsorted(self.hashes, hashes)
-        hits = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == hashes)
         places = defaultdict(list)
-        for at in hits.tolist():
-            row = int(first[at])
-            while row < len(self.hashes) and self.hashes[row] == hashes[at]:
-                if (self.windows[row] == codes[at : at + WINDOW]).all():
-                    key, start = self.rows[row]
-                    places[key].append((at, start))
-                row += 1
+        for codes in templates(*self.encode(words)):
+            hashes = self.hash(codes)
+            first = np.searchsorted(self.hashes, hashes)
+            hits = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == hashes)
+            for at in hits.tolist():
+                row = int(first[at])
+                while row < len(self.hashes) and self.hashes[row] == hashes[at]:
+                    if (self.windows[row] == codes[at : at + WINDOW]).all():
+                        key, start = self.rows[row]
+                        places[key].append((at, start))
+                    row += 1
         for key, found in places.items():
             best = max((self._compare(key, group, words) for group in self._groups(key, found)), key=lambda p: p[0])
             if best[0] >= SIMILARITY:
@@ -136,16 +163,17 @@ class Items:
         pairs = {start + k: at + k for at, start in group for k in range(WINDOW)}
         item = self.words[key]
         forth, back = {}, {}
-        fit, same = 0, True
+        fit, same = set(), True
         for mine, theirs in sorted(pairs.items()):
-            kind = template_word(item[mine])
-            if isinstance(kind, int):
-                a, b = (kind, item[mine].strip(_EDGES)), (kind, words[theirs].strip(_EDGES))
+            kind, a = kind_and_word(item[mine])
+            if kind != PLAIN:
+                a, b = (kind, a), (kind, kind_and_word(words[theirs])[1])
                 if forth.setdefault(a, b) != b or back.setdefault(b, a) != a:
                     continue
                 same &= a == b
-            fit += 1
-        return fit / self.coverable[key], min(pairs.values()), max(pairs.values()), same
+            fit.add(mine)
+        share = max(len(fit & places) / len(places) for places in self.coverable[key])
+        return share, min(pairs.values()), max(pairs.values()), same
 
 
 def search_items(items: DataFrame) -> list[Callable[[Column | str], Column]]:

@@ -128,6 +128,15 @@ def test_items_with_other_values(text, want):
     assert [f[4] for f in found] == ([] if want is None else [want])
 
 
+@pytest.mark.parametrize("change", [str.upper, str.lower, str.title, str.swapcase])
+def test_items_in_another_letter_case(change):
+    item = "Will Tom or Anna or Paul or Eve walk 3 km to Rome and then see Max or Ben or Kim there"
+    table = decontamination.Items([(1, item)])
+    ((key, share, first, last, same),) = table.find("so " + change(item))
+    assert (key, share, first, last, same) == (1, 1.0, 1, len(item.split()), True)
+    assert [f[4] for f in table.find(change(item).replace("3", "8"))] == [False]
+
+
 def test_inconsistent_values_are_no_match():
     item = "If x1 is 5 and Bob adds 5 then Bob takes 5 from it and Bob is left with 5 in all"
     mixed = "If x1 is 5 and Ann adds 6 then Joe takes 7 from it and Max is left with 8 in all"
