@@ -9,6 +9,9 @@ replaces each value by one other throughout.
 Only capitals tell a name from other words, and a copy may be written in other
 ones. So windows are also looked up with names standing for themselves in lower
 case; there, an item is found in any letter case if its names are the same.
+
+Items too short for a window, or with too few words beside numbers and units,
+are found where all their words stand in a row.
 """
 
 from __future__ import annotations
@@ -68,15 +71,21 @@ def templates(kinds: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class Items:
-    """The items' templates and a hash table of their windows."""
+    """The items' templates and a hash table of their windows.
+
+    Ids may be null or repeat: inside, an item is known by its place in the list.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.words = {key: text.split() for key, text in items}
+    def __init__(self, items: list[tuple[int | None, str]]):
+        self.ids = [key for key, _ in items]
+        self.words = {k: text.split() for k, (_, text) in enumerate(items)}
         self.codes: dict[str, int] = {}
         self.seen: dict[str, int] = {}
         rows, windows = [], []
         #: For each item, the words that windows of either template cover.
         self.coverable: dict[int, list[set[int]]] = {}
+        #: Items without windows by the code of their first word, with all their codes.
+        self.sequences: dict[int, list[tuple[int, list[int]]]] = defaultdict(list)
         for key, words in self.words.items():
             for _, word in map(kind_and_word, words):
                 self.codes.setdefault(word, len(self.codes) + FIRST_WORD)
@@ -92,6 +101,9 @@ class Items:
                 if places:
                     covered.append(places)
             self.coverable[key] = covered
+            if words and not covered:
+                codes = self.encode(words)[1].tolist()
+                self.sequences[codes[0]].append((key, codes))
             rows += [(key, at) for at, *_ in found]
             windows += [window for _, *window in found]
         self.windows = np.array(windows, np.int64).reshape(-1, WINDOW)
@@ -122,13 +134,15 @@ class Items:
         return both & 3, both >> 2
 
     def find(self, text: str | None) -> Iterator[tuple[int, float, int, int, bool]]:
-        """Items in a text: key, share of the item's words found, first and last
+        """Items in a text: id, share of the item's words found, first and last
         word of the place in the text, and whether all its values are the same."""
         words = (text or "").split()
+        kinds, plain = self.encode(words)
+        yield from self._find_sequences(plain)
         if len(words) < WINDOW or not self.rows:
             return
         places = defaultdict(list)
-        for codes in templates(*self.encode(words)):
+        for codes in templates(kinds, plain):
             hashes = self.hash(codes)
             first = np.searchsorted(self.hashes, hashes)
             hits = np.flatnonzero(self.hashes[np.minimum(first, len(self.hashes) - 1)] == hashes)
@@ -142,7 +156,19 @@ class Items:
         for key, found in places.items():
             best = max((self._compare(key, group, words) for group in self._groups(key, found)), key=lambda p: p[0])
             if best[0] >= SIMILARITY:
-                yield (key, *best)
+                yield (self.ids[key], *best)
+
+    def _find_sequences(self, codes: np.ndarray) -> Iterator[tuple[int, float, int, int, bool]]:
+        """The first place of each item without windows whose words stand there in a row."""
+        if not self.sequences:
+            return
+        found = set()
+        for at in np.flatnonzero(np.isin(codes, list(self.sequences))).tolist():
+            for key, sequence in self.sequences[int(codes[at])]:
+                end = at + len(sequence)
+                if key not in found and codes[at:end].tolist() == sequence:
+                    found.add(key)
+                    yield self.ids[key], 1.0, at, end - 1, True
 
     def _groups(self, key: int, found: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
         """Windows of one item that lie within about its length of each other in the text."""
@@ -180,17 +206,18 @@ def search_items(items: DataFrame) -> list[Callable[[Column | str], Column]]:
     """What turns a column of texts into arrays of the items found in each.
 
     There is one such function for each block of items; usually there is one.
-    ``items`` has item_id and text. An item that is null or shorter than a window
-    is not found, and items with equal ids count once.
+    ``items`` has item_id and text. Texts that share an id, or have none, are
+    items of their own; rows with equal id and text count once. A null text or
+    one without words is no item.
     """
     spark = items.sparkSession
     bound_batches(spark)
-    items = items.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).groupBy("item_id").agg(F.min("text").alias("text"))
+    items = items.where(F.col("text").isNotNull()).select("item_id", "text").distinct()
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // ITEM_CHARACTERS) or 1
 
     def search(block: int) -> Callable[[Column | str], Column]:
-        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id")
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).orderBy("item_id", "text")
         shared = spark.sparkContext.broadcast([(r.item_id, r.text) for r in chosen.collect()])
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -207,7 +234,8 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a text of ``docs`` (doc_id, text) and an item (item_id, text) it contains.
 
     An item is found where windows of five template words, with consistent
-    values, cover at least 0.8 of its words. Null texts contain nothing. Returns
+    values, cover at least 0.8 of its words; a shorter one where it stands word for
+    word, in any letter case. Null texts contain nothing. Returns
     doc_id, item_id, share, first_word and last_word (from 0, in the text) and
     same_values (false: asked with other values).
     """

@@ -144,11 +144,20 @@ def test_inconsistent_values_are_no_match():
     assert list(table.find(item)) and not list(table.find(mixed))
 
 
+def test_short_items_and_shared_ids(spark):
+    texts = ["Who wrote Faust?", ITEM, "7 8 9 10 11 12", "Rome", ""]
+    items = spark.createDataFrame([(0, t) for t in texts] + [(None, "blue whale"), (0, "Rome")], "item_id long, text string")
+    rows = [(1, "so who wrote faust then"), (2, ITEM), (3, "count 7 8 9 10 11 12 13"), (4, "a blue whale, a BLUE whale"), (5, "who wrote it? 7 8 9 10 11"), (6, "ROME")]
+    found = decontamination.find_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    want = [(1, 0, 1, 3), (2, 0, 0, len(ITEM.split()) - 1), (3, 0, 1, 6), (4, None, 1, 2), (6, 0, 0, 0)]
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.last_word) for r in found) == want
+
+
 def test_find_items(spark, docs, no_docs):
     items = spark.createDataFrame([(1, ITEM), (1, ITEM), (2, None), (None, ITEM)], "item_id long, text string")
     more = docs.unionByName(docs.limit(1).withColumn("doc_id", F.lit(99)).withColumn("text", F.lit("so " + OTHER)))
     found = decontamination.find_items(more, items).collect()
-    assert [(r.doc_id, r.item_id, r.first_word, r.same_values) for r in found] == [(99, 1, 1, False)]
+    assert sorted((r.doc_id, r.item_id or 0, r.first_word, r.same_values) for r in found) == [(99, 0, 1, False), (99, 1, 1, False)]
     assert decontamination.find_items(no_docs, items).count() == decontamination.find_items(more, items.limit(0)).count() == 0
 
 
