@@ -14,19 +14,22 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.llm.common import batch_of, bound_batches
-from cutover.sources.tables import read_table
+from cutover.sources.tables import materialize, read_table
 
 DISCOUNT = 0.75
 #: Texts that must hold an expression before it is judged by itself.
 LEAST_TEXTS = 10
-#: Expressions in the broadcast models; beyond that, the rarest use their beginnings.
+#: Expressions that are collected and broadcast at once; more go in further blocks.
 EXPRESSIONS = 300_000
 #: Differences in log-probability up to this one are left to chance.
 MARGIN = 2.0
@@ -78,26 +81,23 @@ def count_expressions(labelled: DataFrame) -> DataFrame:
     return words.select(F.explode(beginnings).alias("expression"), *_COUNTS).groupBy("expression").agg(*sums)
 
 
-def longest_known(expression: str, known: dict[str, float]) -> float:
-    """The value of the longest known beginning of an expression, else 0."""
-    for end in range(len(expression), 1, -1):
-        if (found := known.get(expression[:end])) is not None:
-            return found
-    return 0.0
-
-
 class WordScores(dict):
     """For each word, how much likelier it is among toxic texts: the difference
-    of its log-probabilities beyond the margin, else 0."""
+    of its log-probabilities beyond the margin, else 0.
 
-    def __init__(self, expressions: dict[str, float]):
+    ``changes`` has what each expression adds to the value of its beginnings. With
+    a part of the expressions, the scores are that part's share of the sum.
+    """
+
+    def __init__(self, changes: dict[str, float]):
         super().__init__()
-        self.expressions = expressions
+        self.changes = changes
 
     def __missing__(self, word: str) -> float:
         if len(self) > WORDS_AT_ONCE:
             self.clear()
-        score = self[word] = longest_known(word + "$", self.expressions)
+        closed, change = word + "$", self.changes.get
+        score = self[word] = sum(change(closed[:end], 0.0) for end in range(2, len(closed) + 1))
         return score
 
     def text(self, text: str | None) -> float:
@@ -106,25 +106,36 @@ class WordScores(dict):
         return sum(map(self.__getitem__, words)) / (len(words) + 1) ** 0.5
 
 
-def compare_models(expressions: list[str], ordinary: np.ndarray, toxic: np.ndarray) -> dict[str, float]:
-    """Each expression's difference of log-probabilities between the two models."""
-    counts = np.array([ordinary, toxic], float)
-    if not counts.size or not counts.sum(axis=1).all():
-        return {}  # one class only: nothing to compare
-    total = counts.sum(axis=1, keepdims=True)
-    shared = counts.sum(axis=0) / total.sum()
-    freed = np.minimum(counts, DISCOUNT).sum(axis=1, keepdims=True)
-    p = (np.maximum(counts - DISCOUNT, 0) + freed * shared) / total
-    known = counts.sum(axis=0) >= LEAST_TEXTS
-    with np.errstate(divide="ignore"):
-        ratio = np.log(p[1]) - np.log(p[0])
-    ratio = np.sign(ratio) * np.maximum(np.abs(ratio) - MARGIN, 0)
-    found: dict[str, float] = {}
-    for r, _, e in sorted(((float(r), len(e), e) for e, r, k in zip(expressions, ratio, known) if k), key=lambda x: x[1]):
-        # An expression that says the same as its beginning need not be held.
-        if r != longest_known(e[:-1], found):
-            found[e] = r
-    return found
+def compare_models(counts: DataFrame, ordinary: Column, toxic: Column) -> Column:
+    """Each expression's difference of log-probabilities between the models of
+    two columns of ``counts``, beyond the margin; null if it is too rare."""
+    sums = [F.sum(c) for c in (ordinary, toxic)] + [F.sum(F.least(c, F.lit(DISCOUNT))) for c in (ordinary, toxic)]
+    *totals, free_ordinary, free_toxic = counts.agg(*(x.alias(f"sum{k}") for k, x in enumerate(sums))).first()
+    if not all(totals):
+        return F.lit(None).cast("double")  # one class only: nothing to compare
+    shared = (ordinary + toxic) / sum(totals)
+    logs = [
+        F.log((F.greatest(c - DISCOUNT, F.lit(0.0)) + free * shared) / total)
+        for c, free, total in zip((ordinary, toxic), (free_ordinary, free_toxic), totals)
+    ]
+    ratio = logs[1] - logs[0]
+    return F.when(ordinary + toxic >= LEAST_TEXTS, F.signum(ratio) * F.greatest(F.abs(ratio) - MARGIN, F.lit(0.0)))
+
+
+def changes_of_value(counts: DataFrame) -> DataFrame:
+    """What each expression adds to the value of its longest proper beginning, in
+    the models without the texts kept apart (``first``) and with them (``whole``).
+
+    An expression's beginnings stand in no fewer texts than it does, so they are
+    known where it is. Those that say the same as their beginning are left out.
+    """
+    o, t, o_kept, t_kept = map(F.col, _COUNTS)
+    values = counts.select("expression", compare_models(counts, o, t).alias("first"), compare_models(counts, o + o_kept, t + t_kept).alias("whole"))
+    shorter = values.select(F.col("expression").alias("beginning"), F.col("first").alias("first_before"), F.col("whole").alias("whole_before"))
+    beginning = F.expr("substring(expression, 1, length(expression) - 1)")
+    change = lambda n: F.coalesce(F.col(n) - F.coalesce(f"{n}_before", F.lit(0.0)), F.lit(0.0)).alias(n)
+    changes = values.withColumn("beginning", beginning).join(shorter, "beginning", "left").select("expression", change("first"), change("whole"))
+    return changes.where("first != 0 OR whole != 0")
 
 
 def calibrate(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
@@ -176,28 +187,34 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str
     # Only the distinct words travel to the labels, and the same way at every size.
     words = docs.where(~_held_out()).select("doc_id", F.arrow_udf(distinct, "string")("text").alias("text"))
     labelled = words.join(known.hint("merge"), "doc_id").withColumn("kept", kept)
-    ranked = count_expressions(labelled).withColumn("texts", sum(F.col(n) for n in _COUNTS))
-    table = ranked.where(F.col("texts") >= LEAST_TEXTS).orderBy(F.desc("texts"), "expression").limit(EXPRESSIONS).toPandas()
-    counts = [table[n].to_numpy() for n in _COUNTS]
-    names = table["expression"].tolist()
-    first = compare_models(names, *counts[:2])
-    whole = compare_models(names, counts[0] + counts[2], counts[1] + counts[3])
-    shared = spark.sparkContext.broadcast((first, whole))
-
-    def compared(which: int) -> Callable[[Column | str], Column]:
-        def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            model = WordScores(shared.value[which])
-            for texts in batches:
-                yield pa.array(map(model.text, texts.to_pylist()), pa.float64())
-
-        return F.arrow_udf(run, "double")
+    counts = count_expressions(labelled).where(sum(F.col(n) for n in _COUNTS) >= LEAST_TEXTS)
+    changes = materialize(changes_of_value(materialize(counts, "expressions")), "expression-values")
+    blocks = -(-changes.count() // EXPRESSIONS) or 1
+
+    def share(block: int) -> tuple[Broadcast, Broadcast]:
+        table = changes.where(F.pmod(F.xxhash64("expression"), F.lit(blocks)) == block).toPandas()
+        held = (table.loc[table[n] != 0, ["expression", n]] for n in ("first", "whole"))
+        return tuple(spark.sparkContext.broadcast(dict(zip(t.iloc[:, 0], t.iloc[:, 1].tolist()))) for t in held)
+
+    first, whole = zip(*map(share, range(blocks)))
+
+    def compared(shares: tuple[Broadcast, ...], text: Column | str) -> Column:
+        def partial(share: Broadcast) -> Column:
+            def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                model = WordScores(share.value)
+                for texts in batches:
+                    yield pa.array(map(model.text, texts.to_pylist()), pa.float64())
+
+            return F.arrow_udf(run, "double")(text)
+
+        return reduce(add, map(partial, shares))
 
     # Calibration needs no more than the number of texts at each rounded score.
-    tried = docs.where(~_held_out() & kept).select("doc_id", F.round(compared(0)("text"), 2).alias("x"))
+    tried = docs.where(~_held_out() & kept).select("doc_id", F.round(compared(first, "text"), 2).alias("x"))
     steps = tried.join(known, "doc_id").groupBy("toxic", "x").count().toPandas()
     steps = steps.loc[steps.index.repeat(steps["count"].clip(upper=10_000))]
     slope, shift = calibrate(steps["x"].to_numpy(float), steps["toxic"].to_numpy(float))
-    return lambda text: 1 / (1 + F.exp(-(compared(1)(text) * slope + shift)))
+    return lambda text: 1 / (1 + F.exp(-(compared(whole, text) * slope + shift)))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -108,6 +108,15 @@ def test_toxicity_on_held_out_texts(spark, sf001, docs, no_docs):
     assert toxicity.score_toxicity(no_docs, labels.limit(0)).count() == 0
 
 
+def test_toxicity_needs_all_expressions(spark, sf001, monkeypatch):
+    """Scores are the same where the expressions come in many blocks."""
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    scores = lambda: {r.doc_id: r.score for r in toxicity.score_toxicity(docs, labels).collect()}
+    whole = scores()
+    monkeypatch.setattr(toxicity, "EXPRESSIONS", 40)
+    assert scores() == pytest.approx(whole, abs=1e-9) and len(set(whole.values())) > 10
+
+
 ITEM = "Tom has 12 apples and gives Anna 5 apples after a long walk of 3 km so how many apples does Tom have now"
 OTHER = "Eve has 40 apples and gives Paul 9 apples after a long walk of 7 mi so how many apples does Eve have now"
 
