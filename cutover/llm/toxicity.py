@@ -138,8 +138,9 @@ def changes_of_value(counts: DataFrame) -> DataFrame:
     return changes.where("first != 0 OR whole != 0")
 
 
-def calibrate(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and shift of the logistic curve that turns ``x`` into a score.
+def calibrate(x: np.ndarray, toxic: np.ndarray, texts: np.ndarray, steps: int = 50) -> tuple[float, float]:
+    """Slope and shift of the logistic curve that turns ``x`` into a score, from
+    the number of ``texts`` with each ``x`` and label.
 
     The slope is that of a logistic regression with a weak prior, so it stays
     finite when the classes separate. The curve crosses 0.5 at the cut with the
@@ -149,8 +150,8 @@ def calibrate(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float,
     centre, strength = weights.copy(), np.array([0.5, 0.1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(data @ weights, -30, 30)))
-        slope = data.T @ (p - toxic) + strength * (weights - centre)
-        bend = (data * (p * (1 - p))[:, None]).T @ data + np.diag(strength)
+        slope = data.T @ (texts * (p - toxic)) + strength * (weights - centre)
+        bend = (data * (texts * p * (1 - p))[:, None]).T @ data + np.diag(strength)
         weights = weights - np.clip(np.linalg.solve(bend, slope), -2, 2)
     steep = max(float(weights[0]), 0.1)
     values = np.unique(x)
@@ -158,8 +159,8 @@ def calibrate(x: np.ndarray, toxic: np.ndarray, steps: int = 50) -> tuple[float,
         return steep, float(weights[1])
     order = np.argsort(x)
     below = np.searchsorted(x[order], values[1:])
-    found = toxic.sum() - np.concatenate([[0], np.cumsum(toxic[order])])[below]
-    f1 = 2 * found / (len(x) - below + toxic.sum())
+    from_cut = lambda n: n.sum() - np.concatenate([[0], np.cumsum(n[order])])[below]
+    f1 = 2 * from_cut(texts * toxic) / (from_cut(texts) + (texts * toxic).sum())
     best = int(f1.argmax())
     return steep, -steep * float(values[best] + values[best + 1]) / 2
 
@@ -212,8 +213,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str
     # Calibration needs no more than the number of texts at each rounded score.
     tried = docs.where(~_held_out() & kept).select("doc_id", F.round(compared(first, "text"), 2).alias("x"))
     steps = tried.join(known, "doc_id").groupBy("toxic", "x").count().toPandas()
-    steps = steps.loc[steps.index.repeat(steps["count"].clip(upper=10_000))]
-    slope, shift = calibrate(steps["x"].to_numpy(float), steps["toxic"].to_numpy(float))
+    slope, shift = calibrate(*(steps[n].to_numpy(float) for n in ("x", "toxic", "count")))
     return lambda text: 1 / (1 + F.exp(-(compared(whole, text) * slope + shift)))
 
 

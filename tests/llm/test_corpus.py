@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -117,6 +118,15 @@ def test_toxicity_needs_all_expressions(spark, sf001, monkeypatch):
     assert scores() == pytest.approx(whole, abs=1e-9) and len(set(whole.values())) > 10
 
 
+def test_calibration_counts_every_text():
+    """A large group of ordinary texts at one value isn't rejected for a few toxic ones."""
+    x, toxic = np.array([0.0, 1.0, 1.0, 2.0]), np.array([0.0, 0.0, 1.0, 1.0])
+    slope, shift = toxicity.calibrate(x, toxic, np.array([10.0, 90_000.0, 9_000.0, 9_000.0]))
+    assert -shift / slope == pytest.approx(1.5)
+    slope, shift = toxicity.calibrate(x, toxic, np.array([10.0, 10_000.0, 9_000.0, 9_000.0]))
+    assert -shift / slope == pytest.approx(0.5)
+
+
 ITEM = "Tom has 12 apples and gives Anna 5 apples after a long walk of 3 km so how many apples does Tom have now"
 OTHER = "Eve has 40 apples and gives Paul 9 apples after a long walk of 7 mi so how many apples does Eve have now"
 
