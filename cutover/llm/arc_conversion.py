@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import batch_of, bound_batches, read_files, write_files
+from cutover.llm.common import BATCH_BYTES, batch_of, bound_batches, read_files, write_files
 
 #: Bytes of records, before compression, after which a task begins another archive.
 ARCHIVE_BYTES = 32 << 20
@@ -97,9 +97,10 @@ def timestamp(date: str) -> str:
     return datetime.strptime(digits, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
 
 
-def warc_record(record: ArcRecord, source: int, first: int) -> bytes:
-    """A WARC record of an ARC record from archive ``source``. If the archive
-    ``first`` is another one, that has the same payload and this is a revisit."""
+def warc_record(record: ArcRecord, source: tuple[int, int], first: tuple[int, int]) -> bytes:
+    """A WARC record of an ARC record. ``source`` is its archive and its position
+    there, from 0. If ``first`` is another place, the record there has the same
+    payload and this is a revisit."""
     head, payload = split_response(record.content)
     revisit = first != source
     block = head if revisit else record.content
@@ -107,17 +108,18 @@ def warc_record(record: ArcRecord, source: int, first: int) -> bytes:
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Target-URI": record.url,
         "WARC-Date": timestamp(record.date),
-        "WARC-Record-ID": f"<{record_id(record.url, record.date, str(source))}>",
+        "WARC-Record-ID": f"<{record_id(record.url, record.date, '{}/{}'.format(*source))}>",
         "WARC-IP-Address": record.address,
         "WARC-Payload-Digest": "sha1:" + digest(payload),
         "WARC-Block-Digest": "sha1:" + digest(block),
         "Content-Type": "application/http;msgtype=response" if head else record.kind,
         "Content-Length": str(len(block)),
-        "X-Source-Archive": str(source),
+        "X-Source-Archive": str(source[0]),
+        "X-Source-Position": str(source[1]),
         "X-Payload-Length": str(len(payload)),
     }
     if revisit:
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "X-Refers-To-Archive": str(first)}
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "X-Refers-To-Archive": str(first[0]), "X-Refers-To-Position": str(first[1])}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
@@ -135,23 +137,42 @@ def read_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def convert_archives(archives: DataFrame, path: str) -> None:
     """Writes the records of ARC ``archives`` as compressed WARC files under ``path``.
 
-    ``archives`` has archive_id, an integer, and content, the archive's bytes with
-    one record. Of archives with equal payloads, also empty ones, that with the
-    smallest archive_id becomes the response. Null contents are left out.
+    ``archives`` has archive_id, an integer, and content, the archive's bytes. Of
+    records with equal payloads, also empty ones, the first by archive_id and
+    position in the archive becomes the response. Null contents are left out.
     """
     bound_batches(archives.sparkSession)
-
-    def payload(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for contents in batches:
-            yield pa.array([digest(split_response(next(read_arc(c)).content)[1]) for c in contents.to_pylist()])
+    place = pa.schema([("archive_id", pa.int64()), ("position", pa.int64()), ("digest", pa.string())])
+    fields = [pa.field(n, pa.binary() if n == "content" else pa.string()) for n in ArcRecord._fields]
+
+    def split(whole: bool) -> DataFrame:
+        """A row for each record: its place and payload digest, and if ``whole`` its fields."""
+        schema = pa.schema([*place, *fields]) if whole else place
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows, size = [], 0
+            for batch in batches:
+                for source, content in zip(*(c.to_pylist() for c in batch.columns)):
+                    for position, record in enumerate(read_arc(content)):
+                        row = (source, position, digest(split_response(record.content)[1]))
+                        rows.append(row + record if whole else row)
+                        size += len(record.content) if whole else 100
+                        if size > BATCH_BYTES:
+                            yield batch_of(zip(*rows), schema)
+                            rows, size = [], 0
+            if rows:
+                yield batch_of(zip(*rows), schema)
+
+        names = "archive_id long, position long, digest string"
+        return given.mapInArrow(run, names + ", url string, address string, date string, kind string, content binary" * whole)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("content", pa.binary())])
         # An empty member ends each file, so that its last byte is zero.
         members, size, last = [], 0, _member(b"")
         for batch in batches:
-            for source, content, first in zip(*(c.to_pylist() for c in batch.columns)):
-                record = warc_record(next(read_arc(content)), source, first)
+            for *places, url, address, date, kind, content in zip(*(c.to_pylist() for c in batch.columns)):
+                record = warc_record(ArcRecord(url, address, date, kind, content), tuple(places[:2]), tuple(places[2:]))
                 members.append(_member(record))
                 size += len(record)
                 if size > ARCHIVE_BYTES:
@@ -160,10 +181,10 @@ def convert_archives(archives: DataFrame, path: str) -> None:
         if members:
             yield batch_of(([b"".join([*members, last])],), schema)
 
-    rows = archives.where("content IS NOT NULL AND archive_id IS NOT NULL").select("archive_id", "content")
-    rows = rows.withColumn("digest", F.arrow_udf(payload, "string")("content"))
-    first = rows.groupBy("digest").agg(F.min("archive_id").alias("first"))
-    joined = rows.join(first, "digest").select("archive_id", "content", "first")
+    given = archives.where("content IS NOT NULL AND archive_id IS NOT NULL").select(F.col("archive_id").cast("long"), "content")
+    first = split(False).groupBy("digest").agg(F.min(F.struct("archive_id", "position")).alias("first"))
+    places = ("archive_id", "position", F.col("first.archive_id").alias("first_archive"), F.col("first.position").alias("first_position"))
+    joined = split(True).join(first, "digest").select(*places, *ArcRecord._fields)
     write_files(joined.mapInArrow(write, "content binary"), "content", path)
 
 
@@ -173,16 +194,17 @@ def _member(data: bytes) -> bytes:
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of WARC files under ``path``: archive_id, url, date,
-    payload_bytes, payload_digest, record_type and refers_to (the archive_id of
-    the response that a revisit has its payload from)."""
+    """The records of WARC files under ``path``: archive_id, position (in the
+    archive, from 0), url, date, payload_bytes, payload_digest, record_type,
+    refers_to and refers_to_position (the archive_id and position of the response
+    that a revisit has its payload from)."""
     bound_batches(spark)
     columns = {
-        "archive_id": ("X-Source-Archive", int), "url": ("WARC-Target-URI", str), "date": ("WARC-Date", str),
+        "archive_id": ("X-Source-Archive", int), "position": ("X-Source-Position", int), "url": ("WARC-Target-URI", str), "date": ("WARC-Date", str),
         "payload_bytes": ("X-Payload-Length", int), "payload_digest": ("WARC-Payload-Digest", lambda d: d.removeprefix("sha1:")),
-        "record_type": ("WARC-Type", str), "refers_to": ("X-Refers-To-Archive", int),
+        "record_type": ("WARC-Type", str), "refers_to": ("X-Refers-To-Archive", int), "refers_to_position": ("X-Refers-To-Position", int),
     }
-    whole = ("archive_id", "payload_bytes", "refers_to")
+    whole = ("archive_id", "position", "payload_bytes", "refers_to", "refers_to_position")
     schema = pa.schema([(c, pa.int64() if c in whole else pa.string()) for c in columns])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

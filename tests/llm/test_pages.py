@@ -70,6 +70,20 @@ def test_archives_round_trip(spark):
     assert arc_conversion.read_archives(spark, path).count() == 0
 
 
+def test_archive_with_several_records(spark):
+    """Made-up records: the same page twice, and again in another archive."""
+    line = b"http://b.org/ 192.0.2.1 20200301 text/html 4\n"
+    several = arc(1, b"once") + (line + b"same\n") * 2 + line + b"last\n"
+    archives = spark.createDataFrame([(7, several), (8, arc(2, b"same")), (9, arc(1, b"")[: -len(b"http://a.org/a b 192.0.2.1 20200229 text/html 0\n\n")])], "archive_id int, content binary")
+    path = work_folder(spark, "warc")
+    arc_conversion.convert_archives(archives, path)
+    found = arc_conversion.read_archives(spark, path).orderBy("archive_id", "position").collect()
+    assert [(r.archive_id, r.position, r.url, r.record_type, r.refers_to, r.refers_to_position) for r in found] == [
+        (7, 0, "http://a.org/a b", "response", None, None), (7, 1, "http://b.org/", "response", None, None),
+        (7, 2, "http://b.org/", "revisit", 7, 1), (7, 3, "http://b.org/", "response", None, None), (8, 0, "http://a.org/a b", "revisit", 7, 1),
+    ]
+
+
 @pytest.fixture(scope="module")
 def field():
     return html_extraction.train(labelled_pages(300))
