@@ -1,13 +1,17 @@
-"""Toxicity scores from class-conditional word models with shared backoff.
-
-Two Kneser-Ney models, one of toxic and one of ordinary texts, count in how many
-texts of their class an expression stands. An expression is a word or, where
-the word is too rare, its longest beginning that is not: inflected and compound
-forms thus share their counts. Both models give the discounted part of their
-probability to one distribution common to both classes, so that what neither
-knows well speaks for neither. A text's score compares its two log-likelihoods
-over its words, normalised by length, and is calibrated on texts that the
-compared models did not count.
+"""Toxicity scores from models of single words with shared backoff.
+
+Two models, one of toxic and one of ordinary texts, count in how many texts of
+their class an expression stands. An expression is a word or, where the word is
+too rare, its longest beginning that is not: inflected and compound forms thus
+share their counts. As in Kneser-Ney smoothing, both models take a discount off
+each count and give it to one distribution common to both classes, so that what
+neither knows well speaks for neither. Unlike there, words have no contexts, and
+the common distribution counts texts instead of continuations: several words that
+are harmless by themselves stay so together.
+
+A text's score compares its two log-likelihoods over its distinct words, leaves
+small differences to chance, is normalised by length, and is calibrated on texts
+that the compared models did not count.
 """
 
 from __future__ import annotations
