@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -95,21 +96,26 @@ def newer_characters() -> frozenset[str]:
 class PieceEncoder:
     """Turns texts into ranks, as unsigned 32-bit little-endian bytes."""
 
-    def __init__(self, ranks: dict[bytes, int], newer: frozenset[str]):
+    def __init__(self, ranks: dict[bytes, int], newer: frozenset[str], model: bytes | None = None):
         import regex
         from sentencepiece import SentencePieceProcessor
 
         self.ranks, self.newer = ranks, newer
         self.values = np.array(sorted(ranks.values()), "<u4")
-        self.model = SentencePieceProcessor(model_proto=piece_model(ranks))
+        self.model = SentencePieceProcessor(model_proto=model or piece_model(ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        # With newer characters taken for neither letters nor numbers.
-        own = "[" + "".join(sorted(newer)) + "]" if newer else r"[^\s\S]"
+        self.known: dict[str, bytes] = {}
+
+    @cached_property
+    def split_newer(self) -> Callable[[str], list[str]]:
+        """As ``split``, with newer characters taken for neither letters nor numbers."""
+        import regex
+
+        own = "[" + "".join(sorted(self.newer)) + "]"
         exact = SPLIT_PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||{own}]")
         for kind in (r"\p{L}", r"\p{N}"):
             exact = exact.replace(rf" ?{kind}+", rf" ?[{kind}--{own}]+")
-        self.split_newer = regex.compile(exact, regex.V1).findall
-        self.known: dict[str, bytes] = {}
+        return regex.compile(exact, regex.V1).findall
 
     def parts(self, text: str) -> list[str]:
         return self.split(text) if self.newer.isdisjoint(text) else self.split_newer(text)
@@ -137,11 +143,6 @@ class PieceEncoder:
         return ids
 
 
-def _shared_ranks(spark: SparkSession, vocabulary: str):
-    bound_batches(spark)
-    return spark.sparkContext.broadcast(read_ranks(vocabulary))
-
-
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The ids of each text of ``docs`` (doc_id, text), without special tokens.
 
@@ -150,11 +151,12 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     has no ids. Repeated rows are encoded each; other columns are left out.
     Returns doc_id and ids.
     """
-    ranks = _shared_ranks(docs.sparkSession, vocabulary)
-    newer = docs.sparkSession.sparkContext.broadcast(newer_characters())
+    bound_batches(docs.sparkSession)
+    ranks = read_ranks(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, newer_characters(), piece_model(ranks)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(ranks.value, newer.value)
+        encoder = PieceEncoder(*shared.value)
         for batch in batches:
             done = 0
             for group in text_groups(batch.column(1).to_pylist()):
@@ -172,10 +174,11 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     An id that the vocabulary lacks is an error.
     """
-    ranks = _shared_ranks(encoded.sparkSession, vocabulary)
+    bound_batches(encoded.sparkSession)
+    pieces_of = encoded.sparkSession.sparkContext.broadcast({rank: piece for piece, rank in read_ranks(vocabulary).items()})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = {rank: piece for piece, rank in ranks.value.items()}
+        pieces = pieces_of.value
         for batch in batches:
             texts = [b"".join(map(pieces.__getitem__, ids.as_py() or ())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
