@@ -96,6 +96,11 @@ class WordCache:
         return [sum(v) for v in self.look_up(texts)]
 
 
+def forget_words() -> None:
+    """Frees this worker process's cache, for tasks that need its memory themselves."""
+    _workers.clear()
+
+
 def worker_cache(tokenizer: str, lengths: bool = False, frequent: dict | None = None, limit: int = WORKER_WORDS) -> WordCache:
     """This worker process's cache for a tokenizer file's content; it outlives a task."""
     key = (hashlib.sha1(tokenizer.encode()).digest(), lengths, len(frequent or {}))

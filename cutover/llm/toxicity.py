@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutover.llm.common import batch_of, bound_batches
+from cutover.llm.pretokens import forget_words
 from cutover.sources.tables import materialize, read_table
 
 DISCOUNT = 0.75
@@ -58,6 +59,7 @@ def count_expressions(labelled: DataFrame) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_words()
         schema = pa.schema([("word", pa.string())] + [(n, pa.int64()) for n in _COUNTS])
         counts: dict[str, list[int]] = {}
 
@@ -206,6 +208,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str
     def compared(shares: tuple[Broadcast, ...], text: Column | str) -> Column:
         def partial(share: Broadcast) -> Column:
             def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                forget_words()
                 model = WordScores(share.value)
                 for texts in batches:
                     yield pa.array(map(model.text, texts.to_pylist()), pa.float64())
@@ -218,6 +221,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Callable[[Column | str
     tried = docs.where(~_held_out() & kept).select("doc_id", F.round(compared(first, "text"), 2).alias("x"))
     steps = tried.join(known, "doc_id").groupBy("toxic", "x").count().toPandas()
     slope, shift = calibrate(*(steps[n].to_numpy(float) for n in ("x", "toxic", "count")))
+    for values in first:
+        values.unpersist()
     return lambda text: 1 / (1 + F.exp(-(compared(whole, text) * slope + shift)))
 
 
