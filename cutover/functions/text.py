@@ -92,3 +92,8 @@ def compact_date(c: Column) -> Column:
 def iso_date(c: Column) -> Column:
     """A real calendar date from exactly yyyy-MM-dd text, else NULL."""
     return F.when(F.coalesce(c.rlike(ISO_DATE_PATTERN), F.lit(False)), c.try_cast("date"))
+
+
+def as_decimal(c: Column) -> Column:
+    """The value as an exact decimal with six places when it is decimal text, else NULL."""
+    return F.when(is_decimal_text(c), c.try_cast("decimal(38,6)"))

@@ -6,10 +6,10 @@ functions here compute the same ranks while spreading any single group over
 many tasks:
 
 1. Every row needs its own sort position, or the range partitioner cannot
-   split a group of identical rows. ``row_ranks`` gives each row a unique salt
-   as its last sort key. ``ranks`` takes rows already counted together (a
-   weight per distinct row) and cuts a weight above ``EXPAND_CHUNK`` into
-   chunk rows, each with its own position.
+   split a group of identical rows. ``ranks`` takes rows already counted together
+   (a weight per distinct row) and cuts a weight above ``EXPAND_CHUNK`` into
+   chunk rows, each with its own position. Positions depend on values alone, so
+   a task that runs again gives the same ranks.
 2. Rows are range-partitioned on (group, order). The sampled bounds split a
    large group across partitions in order, so each task holds a sorted slice.
 3. Each slice computes its local running sum and is written as a Parquet
@@ -18,8 +18,7 @@ many tasks:
    offsets come from two boundary rows per slice and are at most one row per
    slice: a table bounded by the partition count, safe to broadcast whatever
    the data size.
-4. ``ranks`` expands each chunk row into one row per rank in the task that
-   holds it; ``row_ranks`` needs no expansion.
+4. Each chunk row becomes one row per rank in the task that holds it.
 """
 
 from __future__ import annotations
@@ -160,23 +159,3 @@ def ranks(
         *[c for c in started.columns if c not in (weight, "_chunk", "_start")],
         F.explode(F.sequence(F.col("_start") + 1, F.col("_start") + F.col(weight))).alias(out),
     )
-
-
-def row_ranks(
-    df: DataFrame,
-    group: Sequence[str],
-    order: Sequence[Column | str],
-    out: str,
-    num_partitions: int | None = None,
-    work: str | None = None,
-) -> DataFrame:
-    """Adds ``out``: the 1-based rank of each row within its group in ``order``.
-
-    Each row gets a unique salt as its last sort key, so rows that are exact
-    copies still have distinct sort positions and a group made of copies is
-    split across slices like any other; their relative order is arbitrary but
-    fixed. No pre-aggregation or re-expansion is needed.
-    """
-    salted = df.withColumn("_salt", F.monotonically_increasing_id()).withColumn("_w", F.lit(1).cast("long"))
-    started = running_offset(salted, group, [*order, F.col("_salt")], "_w", "_start", num_partitions, work)
-    return started.withColumn(out, F.col("_start") + 1).drop("_salt", "_w", "_start")

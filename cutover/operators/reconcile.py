@@ -7,13 +7,13 @@ multiplying. Every other output (counts, one-sided rows, differing cells,
 column statistics, samples, duplicate-key report) is a small aggregation or
 filter over the aligned table.
 
-Scale notes. The pairing never groups a whole key in one task: ranks come
-from a range-partitioned running count in which every row carries a unique
-salt as its last sort key, so even a key made of exact copies is split across
-slices; both sides are then paired by a full outer join on (partition columns,
-key, rank), which hashes a hot key's rows across all tasks (see
-``cutover.operators.ranking``). ``align`` writes the ranked slices to the
-checkpoint folder, so calling it runs one job.
+Scale notes. Both sides are shuffled once, by key: ranking and pairing are
+windows over that one partitioning, so there is no join. Keys with more rows than
+one task should hold are found first, by a frequent-items sketch that is read in
+one pass without a shuffle. Those are ranked by a range-partitioned running count
+and paired by key and rank, which spreads a single key over all tasks (see
+``cutover.operators.ranking``). Ranks depend on the rows' values alone, so a task
+that runs again gives the same ones.
 Keys are matched as exact text with NULL and '' alike; compared values match
 when both are blank, equal as text, or integer text of equal value.
 """
@@ -26,14 +26,19 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cutover.functions.text import as_number, col_of, is_blank, values_match
-from cutover.operators.ranking import row_ranks
+from cutover.functions.text import as_number, canonical_integer, col_of, is_blank, is_integer_text, values_match
+from cutover.operators.ranking import ranks
 
 EQUAL = "equal"
 CHANGED = "changed"
 LEGACY_ONLY = "legacy_only"
 CONVERTED_ONLY = "converted_only"
 
+# Rows of one key that a single task may rank; keys with more are spread.
+HEAVY_ROWS = 1_000_000
+# Keys the sketch tracks. It finds every key with more than one row in 75,000.
+TRACKED_KEYS = 100_000
+
 
 @dataclass(frozen=True)
 class ReconSpec:
@@ -69,80 +74,108 @@ def same_columns(legacy: DataFrame, converted: DataFrame, ignore: Sequence[str]
     return left == right
 
 
-def _side(df: DataFrame, spec: ReconSpec, tag: str) -> DataFrame:
+def _side(df: DataFrame, spec: ReconSpec, tag: str, trace: Sequence[str]) -> DataFrame:
+    traced = [col_of(t).cast("string") if tag == "C" else F.lit(None).cast("string") for t in trace]
     return df.select(
         F.lit(tag).alias("_side"),
         *[col_of(b).alias(b) for b in spec.by],
         *[F.coalesce(col_of(k).cast("string"), F.lit("")).alias(f"_nk{i}") for i, k in enumerate(spec.keys)],
-        *[col_of(c).cast("string").alias(c) for c in spec.compare],
+        *[col_of(c).cast("string").alias(f"_v{i}") for i, c in enumerate(spec.compare)],
         *[col_of(k).alias(f"_rk{i}") for i, k in enumerate(spec.keys)],
+        *[t.alias(f"_t{i}") for i, t in enumerate(traced)],
     )
 
 
-def _blank_as_null(column: str) -> Column:
-    """NULL and '' match, so they must also sort as one value."""
-    return F.when(F.col(column).cast("string") != "", F.col(column))
+def _sort_value(c: Column) -> Column:
+    """Values that match must sort as one: blanks first, integers without leading zeros."""
+    return F.coalesce(F.when(is_integer_text(c), canonical_integer(c)), c, F.lit(""))
+
+
+def heavy_keys(rows: DataFrame, key: Column, least: int) -> list[int]:
+    """The values of ``key`` (a hash) that more than ``least`` rows share.
+
+    At most a tenth of ``TRACKED_KEYS``, whatever the number of rows.
+    """
+    top = rows.select(key.alias("k")).agg(F.expr(f"approx_top_k(k, {TRACKED_KEYS // 10}, {TRACKED_KEYS})")).first()[0]
+    return [t["item"] for t in top or () if t["count"] > least]
 
 
-def align(legacy: DataFrame, converted: DataFrame, spec: ReconSpec) -> DataFrame:
+def align(legacy: DataFrame, converted: DataFrame, spec: ReconSpec, trace: Sequence[str] = ()) -> DataFrame:
     """Pairs both sides by key and rank and labels each pair or one-sided row.
 
+    Within a key each side is ordered by its compared columns, then by the text
+    of its key (NULL first). ``trace`` names further columns of the converted side
+    that order rows which still tie and are carried along.
+
     Columns: the ``by`` columns; each key (the legacy side's text when it has
     the row, else the converted side's); ``pair_rank`` (1-based rank within the
-    key, long); ``status``; ``in_legacy`` and ``in_converted``; and
-    ``legacy_<c>`` / ``converted_<c>`` for every compared column.
+    key, long); ``status``; ``in_legacy`` and ``in_converted``;
+    ``legacy_<c>`` / ``converted_<c>`` for every compared column; and the
+    ``trace`` columns (NULL for legacy-only rows).
     """
-    nk = [f"_nk{i}" for i in range(len(spec.keys))]
-    rk = [f"_rk{i}" for i in range(len(spec.keys))]
-    group = ["_side", *spec.by, *nk]
-    tuple_cols = [*spec.compare, *rk]
-
-    both = _side(legacy, spec, "L").unionByName(_side(converted, spec, "C"))
-    ranked = row_ranks(both, group, [_blank_as_null(c).asc_nulls_first() for c in tuple_cols], out="pair_rank")
-
-    def side(tag: str, prefix: str, marker: str) -> DataFrame:
-        return ranked.where(F.col("_side") == tag).select(
-            *[F.col(c).alias(f"{prefix}{c}") for c in [*spec.by, *nk, "pair_rank"]],
-            F.lit(True).alias(marker),
-            *[F.col(c).alias(f"{prefix}_{c}") for c in spec.compare],
-            *[F.col(r).alias(f"{prefix}{r}") for r in rk],
-        )
-
-    legacy_rows = side("L", "legacy", "in_legacy")
-    converted_rows = side("C", "converted", "in_converted")
-    # Normalized keys and ranks are never NULL; only the by columns may be.
-    on = F.lit(True)
-    for c in spec.by:
-        on = on & legacy_rows[f"legacy{c}"].eqNullSafe(converted_rows[f"converted{c}"])
-    for c in [*nk, "pair_rank"]:
-        on = on & (legacy_rows[f"legacy{c}"] == converted_rows[f"converted{c}"])
-    joined = legacy_rows.join(converted_rows, on, "full").select(
-        "*",
-        *[F.coalesce(f"legacy{c}", f"converted{c}").alias(c) for c in [*spec.by, "pair_rank"]],
+    key = [*spec.by, *[f"_nk{i}" for i in range(len(spec.keys))]]
+    raw = [f"_rk{i}" for i in range(len(spec.keys))]
+    values = [f"_v{i}" for i in range(len(spec.compare))]
+    traced = [f"_t{i}" for i in range(len(trace))]
+    rows = _side(legacy, spec, "L", trace).unionByName(_side(converted, spec, "C", trace))
+    # The last columns only fix the order of rows whose values match but are spelled differently.
+    order = [_sort_value(F.col(v)) for v in values] + [F.col(c).asc_nulls_first() for c in [*raw, *traced, *values]]
+
+    hashed = F.xxhash64(*key)
+    heavy = heavy_keys(rows, hashed, HEAVY_ROWS)
+    light = rows.where(~hashed.isin(heavy)) if heavy else rows
+    ranked = light.repartition(*key).withColumn(
+        "pair_rank", F.row_number().over(Window.partitionBy(*key, "_side").orderBy(*order)).cast("long")
     )
-    in_l = F.coalesce(F.col("in_legacy"), F.lit(False))
-    in_c = F.coalesce(F.col("in_converted"), F.lit(False))
+    paired = _pair_neighbours(ranked, key, [*raw, *values, *traced])
+    if heavy:
+        copies = rows.where(hashed.isin(heavy)).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        spread = ranks(copies, ["_side", *key], order, "_copies", "pair_rank")
+        paired = paired.unionByName(_pair_neighbours(spread, [*key, "pair_rank"], [*raw, *values, *traced]))
+
+    in_l, in_c = F.col("_l").isNotNull(), F.col("_c").isNotNull()
+    names = {spec.legacy(c): F.col(f"_l._v{i}") for i, c in enumerate(spec.compare)}
+    names |= {spec.converted(c): F.col(f"_c._v{i}") for i, c in enumerate(spec.compare)}
     all_match = F.lit(True)
     for c in spec.compare:
-        all_match = all_match & values_match(F.col(spec.legacy(c)), F.col(spec.converted(c)))
+        all_match = all_match & values_match(names[spec.legacy(c)], names[spec.converted(c)])
     status = (
         F.when(in_l & in_c, F.when(all_match, F.lit(EQUAL)).otherwise(F.lit(CHANGED)))
         .when(in_l, F.lit(LEGACY_ONLY))
         .otherwise(F.lit(CONVERTED_ONLY))
     )
-    keys_out = [
-        F.when(in_l, F.col(f"legacy{r}")).otherwise(F.col(f"converted{r}")).alias(k)
-        for k, r in zip(spec.keys, rk)
-    ]
-    return joined.select(
+    return paired.select(
         *spec.by,
-        *keys_out,
+        *[F.when(in_l, F.col(f"_l.{r}")).otherwise(F.col(f"_c.{r}")).alias(k) for k, r in zip(spec.keys, raw)],
         "pair_rank",
         status.alias("status"),
         in_l.alias("in_legacy"),
         in_c.alias("in_converted"),
-        *[F.col(spec.legacy(c)) for c in spec.compare],
-        *[F.col(spec.converted(c)) for c in spec.compare],
+        *[value.alias(name) for name, value in names.items()],
+        *[F.col(f"_c._t{i}").alias(t) for i, t in enumerate(trace)],
+    )
+
+
+def _pair_neighbours(ranked: DataFrame, part: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Joins each legacy row with the converted row of the same key and rank.
+
+    Sorted by rank, legacy first, the two are neighbours. ``part`` is what the
+    rows are partitioned by: the key, or the key and rank of keys that are spread.
+    """
+    beside = Window.partitionBy(*part).orderBy("pair_rank", F.col("_side").desc())
+    row = F.struct(*values)
+    legacy = F.col("_side") == "L"
+    after = F.lead(F.struct("pair_rank", row.alias("row"))).over(beside)
+    before = F.lag("pair_rank").over(beside)
+    kept = ranked.withColumns({"_after": after, "_before": before}).where(
+        legacy | F.col("_before").isNull() | (F.col("_before") != F.col("pair_rank"))
+    )
+    keys = [c for c in part if c != "pair_rank"]
+    return kept.select(
+        *keys,
+        "pair_rank",
+        F.when(legacy, row).alias("_l"),
+        F.when(~legacy, row).when(F.col("_after.pair_rank") == F.col("pair_rank"), F.col("_after.row")).alias("_c"),
     )
 
 

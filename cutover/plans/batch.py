@@ -9,6 +9,8 @@ otherwise write under the session's checkpoint folder.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from cutover.plans.convert import (
     RISK_MASTER,
     RUN_DATE,
     convert,
+    TABLES,
+    TableSpec,
+    convert_and_write,
     own_run_dates,
     read_converted,
     rows_per_run_date,
@@ -37,12 +42,7 @@ from cutover.sources.tables import read_table, work_folder
 
 log = logging.getLogger(__name__)
 
-# Where each sheet's extract comes from.
-EXTRACT_OF = {RISK_MASTER.table_nm: "risk_extract", RISK_EXPOSURE.table_nm: "exposure_extract"}
-SOURCE_COLUMNS = {
-    RISK_MASTER.table_nm: list(RISK_MASTER.extract_columns),
-    RISK_EXPOSURE.table_nm: list(RISK_EXPOSURE.extract_columns),
-}
+SOURCE_COLUMNS = {t.table_nm: list(t.extract_columns) for t in TABLES}
 
 
 def validate_mapping_sheets(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,81 +67,49 @@ def _status_rows(dates: DataFrame, table_nm: str, status: str, reason: str | Non
     )
 
 
-def _convert_each_date(extract: DataFrame, sheet: DataFrame, table: str, path: str) -> list[str]:
-    """Converts and writes run dates one at a time; returns those that fail."""
-    failed = []
-    for (date,) in extract.select(RUN_DATE).distinct().collect():
-        try:
-            one = extract.where(F.col(RUN_DATE) == date)
-            converted = convert(one, sheet, table)
-            write_converted(converted, path)
-            own_run_dates(one, converted, path)
-        except Exception as exc:
-            log.error("conversion of %s for %s failed: %s", table, date, exc)
-            failed.append(date)
-    return failed
-
-
-def convert_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def convert_tables(
+    spark: SparkSession, folder: str, out: str | None = None, tables: Sequence[TableSpec] = TABLES
+) -> DataFrame:
     """Converts every driver-list table for every run date with one session.
 
-    A table without a sheet fails with 'no_sheet', one whose sheet has errors
-    with 'invalid_sheet', a run date without extract rows with 'no_extract'.
-    Other run dates are converted, written under ``{out}/{table}`` per run
-    date, and counted from the written files. A failure never stops the other
-    tables or dates.
+    ``tables`` say where each table's extract is and which custom rules it has. A
+    table without a sheet fails with 'no_sheet', one whose sheet has errors with
+    'invalid_sheet', a run date without extract rows with 'no_extract', one whose
+    conversion fails with 'error'. Other run dates are converted, written under
+    ``{out}/{table}`` per run date, and counted from the written files. A failure
+    never stops the other tables or dates.
     """
     root = out or work_folder(spark, "convert_tables")
     sheet = read_table(spark, folder, "mapping_rules")
-    problems = validate_sheets(sheet, SOURCE_COLUMNS, DEFAULT_CUSTOM.keys())
+    specs = {t.table_nm: t for t in tables if t.extract}
+    customs = {key for t in tables for key in t.rules} | set(DEFAULT_CUSTOM)
+    problems = validate_sheets(sheet, {t.table_nm: list(t.extract_columns) for t in tables}, customs)
     invalid = {r["table_nm"] for r in problems.where(F.col("severity") == "error").select("table_nm").distinct().collect()}
     with_sheet = {r["table_nm"] for r in sheet.select("table_nm").distinct().collect()}
-    tables = [r["table_nm"] for r in read_table(spark, folder, "driver_list").select("table_nm").distinct().collect()]
-    extracts = {t: read_table(spark, folder, name) for t, name in EXTRACT_OF.items()}
-    dates = extracts[RISK_MASTER.table_nm].select(RUN_DATE).unionByName(
-        extracts[RISK_EXPOSURE.table_nm].select(RUN_DATE)
-    ).distinct()
+    listed = [r["table_nm"] for r in read_table(spark, folder, "driver_list").select("table_nm").distinct().collect()]
+    extracts = {t: read_table(spark, folder, spec.extract) for t, spec in specs.items()}
+    dates = reduce(DataFrame.unionByName, (e.select(RUN_DATE) for e in extracts.values())).distinct()
 
     results = []
-    for table in sorted(tables):
-        if table not in with_sheet:
-            results.append(_status_rows(dates, table, "failed", "no_sheet"))
-            continue
-        if table in invalid:
-            results.append(_status_rows(dates, table, "failed", "invalid_sheet"))
-            continue
-        if table not in extracts:
-            results.append(_status_rows(dates, table, "failed", "no_extract"))
+    for table in sorted(listed):
+        known = "no_sheet" if table not in with_sheet else "invalid_sheet" if table in invalid else None
+        if known or table not in specs:
+            results.append(_status_rows(dates, table, "failed", known or "no_extract"))
             continue
-        extract = extracts[table]
-        path = f"{root}/{table}"
-        converted = convert(extract, sheet, table)
-        columns = [c for c in converted.columns if c != RUN_DATE]
-        try:
-            failed = []
-            write_converted(converted, path)
-            if out:
-                own_run_dates(extract, converted, path)
-        except Exception as exc:
-            log.error("conversion of %s failed, taking its run dates one by one: %s", table, exc)
-            failed = _convert_each_date(extract, sheet, table, path)
-        written = rows_per_run_date(spark, path, columns)
-        present = extract.select(RUN_DATE).distinct().withColumn("_present", F.lit(True))
-        state = dates.join(present, RUN_DATE, "left").join(written, RUN_DATE, "left")
-        reason = F.when(F.col("_present").isNull(), "no_extract").when(F.col(RUN_DATE).isin(*failed), "error")
+        spec, extract, path = specs[table], extracts[table], f"{root}/{table}"
+        failed = convert_and_write(extract, sheet, spec, path)
+        state = dates.join(rows_per_run_date(extract, sheet, spec, path, failed).withColumn("_present", F.lit(True)), RUN_DATE, "left")
+        reason = F.when(F.col("_present").isNull(), "no_extract").when(F.col("rows_written").isNull(), "error")
         results.append(
             state.select(
                 F.lit(table).alias("table_nm"),
                 RUN_DATE,
                 F.when(reason.isNull(), "converted").otherwise("failed").alias("status"),
                 reason.alias("reason"),
-                F.when(reason.isNull(), F.coalesce("rows_written", F.lit(0))).cast("long").alias("rows_written"),
+                "rows_written",
             )
         )
-    out_df = results[0]
-    for r in results[1:]:
-        out_df = out_df.unionByName(r)
-    return out_df
+    return reduce(DataFrame.unionByName, results)
 
 
 def convert_risk_exposure(

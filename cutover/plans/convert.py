@@ -2,16 +2,18 @@
 
 One plan converts every run date of a table at once: the run date is a column,
 the sheet becomes one projection (plus a generator for list splitting), and
-the output is written partitioned by run date. There is no loop over dates on
-the driver and no shuffle: each task converts and writes its own rows.
+the output is written partitioned by run date. Rows are brought together by run
+date for the write; only where that fails are run dates taken one by one.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Mapping, Sequence
+import logging
+from dataclasses import dataclass, field
+from typing import Iterable, Mapping, Sequence
 from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ from cutover.plans.mapping import (
     CustomTransform,
     RunContext,
     apply_mapping,
-    blank_nulls,
     publication_id,
 )
 from cutover.plans.sheet import checked_rules, load_rules
 from cutover.sources.delimited import CONVERTED_DIALECT, read_table_folder, write_delimited
 
+log = logging.getLogger(__name__)
+
 RUN_DATE = "run_date"
 # Columns of the two daily extracts, in file order.
 RISK_MASTER_COLUMNS = ("risk_id", "active", "create_time", "status", "risk_dmn")
@@ -34,14 +37,29 @@ RISK_EXPOSURE_COLUMNS = ("exposure_id", "risk_id", "cpty_nm", "ccy", "amount", "
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table to convert: its sheet name and the columns of its extract."""
+    """A table to convert.
+
+    ``table_nm`` names its sheet, ``extract_columns`` are those of its extract and
+    ``extract`` and ``legacy`` the tables that hold the extract's rows and the
+    legacy platform's output. ``custom`` has its own custom rules by target column
+    (lower case).
+    """
 
     table_nm: str
     extract_columns: tuple[str, ...]
+    extract: str | None = None
+    legacy: str | None = None
+    custom: Mapping[str, CustomTransform] = field(default_factory=dict)
 
+    @property
+    def rules(self) -> dict[tuple[str, str], CustomTransform]:
+        """The custom rules that apply to this table, by table and target."""
+        return DEFAULT_CUSTOM | {(self.table_nm, target): rule for target, rule in self.custom.items()}
 
-RISK_MASTER = TableSpec("risk_master", RISK_MASTER_COLUMNS)
-RISK_EXPOSURE = TableSpec("risk_exposure", RISK_EXPOSURE_COLUMNS)
+
+RISK_MASTER = TableSpec("risk_master", RISK_MASTER_COLUMNS, "risk_extract", "legacy_output")
+RISK_EXPOSURE = TableSpec("risk_exposure", RISK_EXPOSURE_COLUMNS, "exposure_extract", "legacy_exposure")
+TABLES = (RISK_MASTER, RISK_EXPOSURE)
 
 
 def convert(
@@ -52,13 +70,15 @@ def convert(
     run_date_column: str = RUN_DATE,
     custom: Mapping[tuple[str, str], CustomTransform] | None = None,
     validate: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Maps an extract with its table's sheet, then writes NULL as ''.
 
     The extract holds every column as nullable text plus ``run_date_column``,
     which feeds ``load_dt`` and is kept as the last column so the result can be
-    written per run date. The sheet is validated first; a sheet with errors
-    raises ``SheetError`` before any data is read.
+    written per run date. ``keep`` names further columns of the extract that follow
+    as they are. The sheet is validated first; a sheet with errors raises
+    ``SheetError`` before any data is read.
     """
     registry = dict(DEFAULT_CUSTOM if custom is None else custom)
     source_columns = [c for c in extract.columns if c != run_date_column]
@@ -71,8 +91,8 @@ def convert(
         run_date_column=run_date_column,
         publn_id=publn_id or publication_id(),
     )
-    mapped = apply_mapping(extract, rules, context, registry, keep=[run_date_column])
-    return blank_nulls(mapped)
+    mapped = apply_mapping(extract, rules, context, registry, keep=[run_date_column, *keep])
+    return mapped.na.fill("", subset=[c for c in mapped.columns if c not in keep])
 
 
 def target_columns(converted: DataFrame, run_date_column: str = RUN_DATE) -> list[str]:
@@ -112,6 +132,33 @@ def own_run_dates(extract: DataFrame, converted: DataFrame, path: str, run_date_
     return dates
 
 
+def convert_and_write(extract: DataFrame, sheet: DataFrame, table: TableSpec, path: str) -> dict[str, str]:
+    """Converts ``extract`` and writes it per run date under ``path``, whatever fails.
+
+    All run dates go at once; if that fails, they go one by one, so that one bad
+    date doesn't cost the others. Returns the failed run dates with their errors.
+    """
+
+    def attempt(rows: DataFrame) -> None:
+        converted = convert(rows, sheet, table.table_nm, custom=table.rules)
+        write_converted(converted, path)
+        own_run_dates(rows, converted, path)
+
+    try:
+        attempt(extract)
+        return {}
+    except Exception as exc:
+        log.error("conversion of %s failed, taking its run dates one by one: %s", table.table_nm, exc)
+    failed = {}
+    for (date,) in extract.select(RUN_DATE).distinct().collect():
+        try:
+            attempt(extract.where(F.col(RUN_DATE).eqNullSafe(F.lit(date))))
+        except Exception as exc:
+            log.error("conversion of %s for %s failed: %s", table.table_nm, date, exc)
+            failed[date] = str(exc).splitlines()[0]
+    return failed
+
+
 def read_converted(
     spark: SparkSession,
     path: str,
@@ -122,15 +169,17 @@ def read_converted(
     return read_table_folder(spark, path, columns, [run_date_column], CONVERTED_DIALECT)
 
 
-def rows_per_run_date(
-    spark: SparkSession, path: str, columns: Sequence[str], run_date_column: str = RUN_DATE
-) -> DataFrame:
-    """Rows written per run date, counted from the written files themselves."""
-    return (
-        read_converted(spark, path, columns, run_date_column)
-        .groupBy(run_date_column)
-        .agg(F.count(F.lit(1)).alias("rows_written"))
-    )
+def rows_per_run_date(extract: DataFrame, sheet: DataFrame, table: TableSpec, path: str, failed: Iterable[str] = ()) -> DataFrame:
+    """Each run date of ``extract`` with its ``rows_written``, counted from the files
+    that its conversion wrote under ``path``; NULL where that ``failed``."""
+    dates = extract.select(RUN_DATE).distinct()
+    columns = list(dict.fromkeys(rule.target_column for rule in load_rules(sheet, table.table_nm)))
+    try:
+        written = read_converted(extract.sparkSession, path, columns).groupBy(RUN_DATE).agg(F.count(F.lit(1)).alias("rows_written"))
+    except AnalysisException:  # there is no folder, as every run date failed
+        written = dates.select(RUN_DATE, F.lit(0).alias("rows_written"))
+    rows = F.when(~F.col(RUN_DATE).isin(*failed), F.coalesce("rows_written", F.lit(0)))
+    return dates.join(written, RUN_DATE, "left").select(RUN_DATE, rows.cast("long").alias("rows_written"))
 
 
 def convert_extract_files(

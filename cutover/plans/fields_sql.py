@@ -62,8 +62,8 @@ SELECT run_date, exposure_id, ccy, trim(ccy) AS value FROM exposure_extract
 # Exposure amounts as two-place decimal text.
 EXPOSURE_AMOUNTS = r"""
 SELECT run_date, exposure_id, amount,
-  CASE WHEN regexp_full_match(replace(trim(amount), ',', ''), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-    THEN CAST(try_cast(replace(trim(amount), ',', '') AS DECIMAL(18,2)) AS VARCHAR) END AS exposure_amt
+  CASE WHEN regexp_full_match(trim(amount), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    THEN CAST(try_cast(trim(amount) AS DECIMAL(38,2)) AS VARCHAR) END AS exposure_amt
 FROM exposure_extract
 """
 

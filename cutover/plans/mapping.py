@@ -64,11 +64,11 @@ class RunContext:
 def exposure_amount(df: DataFrame, rule: Rule, context: RunContext) -> DataFrame:
     """Custom rule: amount text to a two-place decimal amount text.
 
-    Spaces and thousands separators are removed; anything that is then not a
-    decimal number (``NaN``, ``--``, blank) becomes NULL.
+    Halves are rounded away from zero. Anything that is not a decimal number once
+    trimmed of spaces (``1,250.00``, ``NaN``, ``--``, blank) becomes NULL.
     """
-    text = F.regexp_replace(F.trim(col_of(rule.source)), ",", "")
-    amount = F.when(is_decimal_text(text), text.try_cast("decimal(18,2)")).cast("string")
+    text = F.trim(col_of(rule.source))
+    amount = F.when(is_decimal_text(text), text.try_cast("decimal(38,2)")).cast("string")
     return df.withColumn(rule.target, amount)
 
 

@@ -247,19 +247,20 @@ def build_report(
     n: int = 10,
     counts: DataFrame | None = None,
     per_date: bool = False,
+    spec: rc.ReconSpec = RISK_SPEC,
 ) -> DataFrame:
     """The whole comparison as (scope, section, item, metric, value) rows.
     ``counts`` (``outcome_counts`` of ``aligned``) may be passed in when the
     caller already has them. ``per_date`` gives column statistics and samples for
     each run date instead of over all."""
-    counts = counts if counts is not None else rc.outcome_counts(aligned, RISK_SPEC)
+    counts = counts if counts is not None else rc.outcome_counts(aligned, spec)
     agree = rc.same_columns(legacy, converted, IGNORED)
     summary = summary_of(counts, len(_compared_columns(legacy)), len(_compared_columns(converted)))
     return rp.assemble(
         schema_diff_of(spark, legacy, converted),
         summary,
-        rc.column_stats(aligned, RISK_SPEC, per_date),
-        rc.samples(aligned, RISK_SPEC, n, per_date),
+        rc.column_stats(aligned, spec, per_date),
+        rc.samples(aligned, spec, n, per_date),
         verdicts(counts, agree),
     )
 
@@ -296,14 +297,22 @@ def reconcile_written(
     is saved per run date. A ``partial`` run also takes only those run dates of
     the legacy output, and replaces only their reports."""
     written = written_rows(spark, converted_path, run_dates)
-    legacy_full = read_table(spark, folder, "legacy_output")
-    legacy = legacy_side(spark, folder)
+    legacy = read_table(spark, folder, "legacy_output")
     if partial:
         legacy = legacy.where(F.col(RUN_DATE).isin(*run_dates))
-    aligned = materialize(rc.align(legacy, converted_side(written), RISK_SPEC), "aligned")
-    agree = rc.same_columns(legacy_full, written, IGNORED)
-    counts = materialize(rc.outcome_counts(aligned, RISK_SPEC), "counts")
-    report = build_report(spark, aligned, legacy_full, written, counts=counts, per_date=True)
+    return reconcile_sides(legacy, written.withColumn(RUN_DATE, F.col("load_dt")), RISK_SPEC, report_path, partial)
+
+
+def reconcile_sides(
+    legacy: DataFrame, written: DataFrame, spec: rc.ReconSpec, report_path: str, partial: bool = False
+) -> DataFrame:
+    """Reconciles any two tables with a run date by ``spec``, saves the full report
+    per run date and returns each run date's counts and verdict."""
+    spark = legacy.sparkSession
+    aligned = materialize(rc.align(legacy, written, spec), "aligned")
+    agree = rc.same_columns(legacy, written, IGNORED)
+    counts = materialize(rc.outcome_counts(aligned, spec), "counts")
+    report = build_report(spark, aligned, legacy, written, counts=counts, per_date=True, spec=spec)
     rp.save_report(report, report_path, partial)
     return counts.select(
         RUN_DATE,

@@ -33,30 +33,41 @@ FROM risk_extract e,
 WHERE e.risk_dmn IS NOT NULL
 """
 
-# Both sides, ranked within (run date, key) by their compared columns, fully joined.
-RISK_PAIRS = (
-    r"""
-WITH conv AS ("""
-    + CONVERTED_RISK_ROWS
-    + r"""),
+_COMPARED = ("system_id", "load_dt", "active_ind", "created_dt", "status_cd")
+
+
+def _rank_order(*traced: str) -> str:
+    """Blanks first, then text with integers without leading zeros; ties by key text, then spelling."""
+    values = [
+        f"coalesce(CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN CAST(try_cast({c} AS HUGEINT) AS VARCHAR) END, {c}, '')"
+        for c in _COMPARED
+    ]
+    return ", ".join([*values, *[f"{c} NULLS FIRST" for c in ("risk_id", "risk_dmn_cd", *traced, *_COMPARED)]])
+
+
+def _pairs(converted: str, *traced: str) -> str:
+    """Both sides, ranked within (run date, key) by their compared columns, fully joined.
+    ``traced`` columns of the converted side order rows that still tie, and are kept."""
+    part = "PARTITION BY {date}, coalesce(risk_id, ''), coalesce(risk_dmn_cd, '')"
+    rows = "coalesce(risk_id, '') AS k1, coalesce(risk_dmn_cd, '') AS k2, risk_id, risk_dmn_cd, " + ", ".join(_COMPARED)
+    return (
+        f"""
+WITH conv AS ({converted}),
 side_l AS (
-  SELECT run_date, coalesce(risk_id, '') AS k1, coalesce(risk_dmn_cd, '') AS k2,
-         risk_id, risk_dmn_cd, system_id, load_dt, active_ind, created_dt, status_cd,
-         row_number() OVER (PARTITION BY run_date, coalesce(risk_id, ''), coalesce(risk_dmn_cd, '')
-           ORDER BY system_id NULLS FIRST, load_dt NULLS FIRST, active_ind NULLS FIRST,
-                    created_dt NULLS FIRST, status_cd NULLS FIRST, risk_id NULLS FIRST,
-                    risk_dmn_cd NULLS FIRST) AS r
+  SELECT run_date, {rows}, row_number() OVER ({part.format(date="run_date")} ORDER BY {_rank_order()}) AS r
   FROM legacy_output),
 side_c AS (
-  SELECT load_dt AS run_date, coalesce(risk_id, '') AS k1, coalesce(risk_dmn_cd, '') AS k2,
-         risk_id, risk_dmn_cd, system_id, load_dt, active_ind, created_dt, status_cd,
-         row_number() OVER (PARTITION BY load_dt, coalesce(risk_id, ''), coalesce(risk_dmn_cd, '')
-           ORDER BY system_id NULLS FIRST, load_dt NULLS FIRST, active_ind NULLS FIRST,
-                    created_dt NULLS FIRST, status_cd NULLS FIRST, risk_id NULLS FIRST,
-                    risk_dmn_cd NULLS FIRST) AS r
+  SELECT load_dt AS run_date, {", ".join([rows, *traced])},
+         row_number() OVER ({part.format(date="load_dt")} ORDER BY {_rank_order(*traced)}) AS r
   FROM conv),
-joined AS (
-  SELECT coalesce(l.run_date, c.run_date) AS run_date,
+"""
+        + _JOINED.replace("/*traced*/", "".join(f"c.{t}, " for t in traced))
+    )
+
+
+# Pairs of ranked rows, which of their columns match, and their status.
+_JOINED = r"""joined AS (
+  SELECT /*traced*/coalesce(l.run_date, c.run_date) AS run_date,
          coalesce(l.k1, c.k1) AS k1, coalesce(l.k2, c.k2) AS k2,
          CASE WHEN l.r IS NOT NULL THEN l.risk_id ELSE c.risk_id END AS risk_id,
          CASE WHEN l.r IS NOT NULL THEN l.risk_dmn_cd ELSE c.risk_dmn_cd END AS risk_dmn_cd,
@@ -94,7 +105,9 @@ SELECT *,
        WHEN in_legacy THEN 'legacy_only' ELSE 'converted_only' END AS status
 FROM matched
 """
-)
+
+# Every pair or one-sided row of the risk_master comparison.
+RISK_PAIRS = _pairs(CONVERTED_RISK_ROWS)
 
 # Per run date pairing counts, mismatches and verdict.
 RECONCILE_RISK_COUNTS = (
@@ -241,3 +254,38 @@ SELECT run_date,
   CAST(count(*) FILTER (WHERE status = 'converted_only') AS BIGINT) AS converted_only
 FROM pairs GROUP BY run_date
 """)
+
+# As the pairs, with the source values behind each converted row.
+_TRACED_PAIRS = _pairs(
+    CONVERTED_RISK_ROWS.replace("e.run_date AS run_date", "e.run_date AS run_date, e.active AS s_active, e.create_time AS s_created, e.status AS s_status"),
+    "s_active", "s_created", "s_status",
+)
+
+# Unequal pairs per compared column and shape of the source value.
+CAUSES = f"""
+WITH pairs AS ({_TRACED_PAIRS}),
+cells AS (
+  {" UNION ALL ".join(
+      f"SELECT run_date, '{c}' AS column_name, {s} AS source, NOT m_{c} AS differs FROM pairs WHERE in_legacy AND in_converted"
+      for c, s in (("active_ind", "s_active"), ("created_dt", "s_created"), ("status_cd", "s_status"))
+  )})
+SELECT column_name, regexp_replace(source, '[0-9]', '9', 'g') AS source_shape, count(*) AS pairs,
+  count(*) FILTER (WHERE differs) AS unequal, count(DISTINCT run_date) FILTER (WHERE differs) AS run_dates,
+  min(source) FILTER (WHERE differs) AS example_source
+FROM cells GROUP BY ALL HAVING count(*) FILTER (WHERE differs) > 0
+"""
+
+# Per run date and compared column: unequal pairs, their share, and its change since the last date with pairs.
+TREND = _with_pairs(f"""
+, cells AS (
+  {" UNION ALL ".join(
+      f"SELECT run_date, '{c}' AS column_name, count(*) FILTER (WHERE in_legacy AND in_converted) AS pairs, "
+      f"count(*) FILTER (WHERE in_legacy AND in_converted AND NOT m_{c}) AS unequal FROM pairs GROUP BY run_date"
+      for c in _COMPARED
+  )}),
+shares AS (SELECT *, unequal / nullif(pairs, 0) AS unequal_share FROM cells)
+SELECT *, unequal_share - (
+  SELECT max_by(e.unequal_share, e.run_date) FROM shares e
+  WHERE e.column_name = s.column_name AND e.run_date < s.run_date AND e.pairs > 0) AS share_change
+FROM shares s
+""")

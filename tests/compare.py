@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = (
     "risk_extract", "legacy_output", "exposure_extract", "extract_lines", "mapping_rules",
-    "driver_list", "code_map", "run_log",
+    "driver_list", "code_map", "run_log", "legacy_exposure", "sheet_keys",
 )
 
 

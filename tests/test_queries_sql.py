@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from cutover.plans import batch, batch_sql, extracts, extracts_sql, fields, fields_sql, risk, risk_sql
+from cutover.plans import batch, batch_sql, by_sheet, by_sheet_sql, causes, extracts, extracts_sql, fields, fields_sql, risk, risk_sql
 from cutover.streaming import risk_stream
 
 CASES = [
@@ -21,6 +21,10 @@ CASES = [
     (risk.recon_duplicate_keys, risk_sql.DUPLICATE_KEYS),
     (risk.recon_row_summary, risk_sql.ROW_SUMMARY),
     (risk.recon_column_stats, risk_sql.COLUMN_STATS),
+    (by_sheet.reconcile_by_sheet, by_sheet_sql.RECONCILE_BY_SHEET),
+    (by_sheet.exposure_control_totals, by_sheet_sql.EXPOSURE_CONTROL_TOTALS),
+    (causes.recon_causes, risk_sql.CAUSES),
+    (causes.recon_trend, risk_sql.TREND),
     (extracts.extract_column_profile, extracts_sql.EXTRACT_COLUMN_PROFILE),
     (extracts.repeated_extract_lines, extracts_sql.REPEATED_EXTRACT_LINES),
     (extracts.compact_date_to_iso, extracts_sql.COMPACT_DATES_TO_ISO),
@@ -70,3 +74,14 @@ def test_applied_sheet_matches_sql(spark, sf001, con):
     got = rows_of_spark(fields.blank_sheet_nulls(spark, sf001, publn_id="20230101000000"))
     want = rows_of_duck(con, "SELECT * EXCLUDE (run_date) FROM (" + risk_sql.CONVERTED_RISK_ROWS + ")")
     assert got == want, diff(got, want)
+
+
+# Nulls, repeated rows and repeated keys change how rows pair.
+ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("plans.risk", "by_sheet", "causes"))]
+
+
+@pytest.mark.parametrize("job, sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_odd_rows_match_sql(spark, odd, job, sql):
+    got = rows_of_spark(job(spark, odd))
+    want = rows_of_duck(duck(odd), sql)
+    assert got == want, diff(got, want)

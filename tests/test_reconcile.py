@@ -132,12 +132,56 @@ def test_hot_group_is_split_across_slices(spark, work):
     assert starts == list(range(6000))
 
 
-def test_group_of_identical_copies_is_split(spark, work):
-    # A third of the rows are exact copies of one row.
-    rows = [("hot", "x")] * 6000 + [(f"k{i}", "x") for i in range(12000)]
-    df = spark.createDataFrame(rows, "g string, o string")
-    path = f"{work}/copies"
-    ranked = ranking.row_ranks(df, ["g"], ["o"], "rank", num_partitions=8, work=path)
-    assert spark.read.parquet(path).where(F.col("g") == "hot").select("_slice").distinct().count() >= 2
+def test_group_of_identical_copies_is_split(spark):
+    # A third of the rows are exact copies of one row: counted as one, then cut into chunks.
+    df = spark.createDataFrame([("hot", "x", 6000)] + [(f"k{i}", "x", 1) for i in range(12000)], "g string, o string, w long")
+    split = ranking.split_weights(df, "w", 1000)
+    assert split.where("g = 'hot'").count() == 6
+    ranked = ranking.ranks(df, ["g"], ["o"], "w", "rank", chunk=1000)
     assert sorted(r.rank for r in ranked.where(F.col("g") == "hot").collect()) == list(range(1, 6001))
     assert ranked.where(F.col("g") != "hot").where(F.col("rank") != 1).count() == 0
+
+
+def plain_pairs(legacy, converted):
+    """Pairs by the stated order, key by key: blank first, integers without leading zeros, then key text."""
+    def order(row):
+        key, value = row
+        text = value or ""
+        if text.lstrip("-").isdigit():
+            text = str(int(text))
+        return text, key is not None, key or "", value is not None, value or ""
+
+    found = []
+    for key in {r[0] or "" for r in legacy + converted}:
+        left, right = (sorted((r for r in side if (r[0] or "") == key), key=order) for side in (legacy, converted))
+        for rank in range(max(len(left), len(right))):
+            a, b = (side[rank] if rank < len(side) else None for side in (left, right))
+            found.append(((a or b)[0], rank + 1, a and a[1], b and b[1], a is not None, b is not None))
+    return sorted(found, key=repr)
+
+
+def test_pairs_equal_a_plain_pairing(spark, monkeypatch):
+    rnd = random.Random(3)
+    values = [None, "", "099", "99", "100", "-5", "-05", "a", "b", "10"]
+
+    def rows(n):
+        return [(rnd.choice([None, "", "x", "hot", "hot"]), rnd.choice(values)) for _ in range(n)]
+
+    legacy, converted = rows(150), rows(130)
+    sides = [spark.createDataFrame(r, "k string, v string") for r in (legacy, converted)]
+    want = plain_pairs(legacy, converted)
+    for least in (10**6, 60, 0):  # no key, one key or every key is spread over tasks
+        monkeypatch.setattr(rc, "HEAVY_ROWS", least)
+        got = rc.align(*sides, SPEC).select("k", "pair_rank", "legacy_v", "converted_v", "in_legacy", "in_converted")
+        assert sorted(map(tuple, got.collect()), key=repr) == want
+
+
+def test_integers_pair_without_leading_zeros(spark):
+    legacy = spark.createDataFrame([(1, "100"), (1, "099")], SCHEMA)
+    converted = spark.createDataFrame([(1, "100"), (1, "99")], SCHEMA)
+    assert counts(rc.align(legacy, converted, SPEC)) == {"equal": 2}
+
+
+def test_one_full_shuffle(spark, sf001):
+    plan = risk_alignment(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
