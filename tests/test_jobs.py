@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from compare import duck
+from cutover.operators import reconcile as rc
 from cutover.operators import upsert as up
 from cutover.plans import batch, extracts, risk, risk_sql
 from cutover.plans.convert import RUN_DATE
@@ -115,6 +116,37 @@ def test_upsert_laws(spark, sf0001, work):
     assert (got["rows_on_last"].sort_index() == on_last.sort_index()).all()
 
 
+def test_merge_rewrites_only_touched_buckets(spark, work):
+    target, schema = f"{work}/buckets", "k long, load_dt string, v string"
+    rows = spark.createDataFrame([(k, "20230101", "old") for k in range(200)], schema)
+    up.merge_into(spark, target, rows, ["k"], "load_dt", ["v"], buckets=8)
+    before = up.latest_folders(spark, target)
+    new = up.merge_into(spark, target, spark.createDataFrame([(5, "20230102", "new"), (999, "20230102", "new")], schema), ["k"], "load_dt", ["v"])
+    after = up.latest_folders(spark, target)
+    assert len(before) == 8 and 1 <= sum(after[b] != before[b] for b in after) <= 2
+    assert {r.k: r.v for r in new.collect()} == {k: "new" if k in (5, 999) else "old" for k in [*range(200), 999]}
+    nothing = up.merge_into(spark, target, rows.limit(0), ["k"], "load_dt", ["v"])
+    assert nothing.count() == 201 and up.latest_folders(spark, target) == after
+    assert up.merge_into(spark, f"{work}/no-rows", rows.limit(0), ["k"], "load_dt", ["v"]).count() == 0
+
+
+def test_stream_reconciliation_in_steps(spark, odd, work):
+    """Several batches, the last one replayed, give the counts of all rows at once."""
+    root, landing = f"{work}/steps", f"{work}/steps-landing"
+    for name in ("legacy_output", "risk_extract"):
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{landing}/{name}")
+    sheet = spark.read.parquet(f"{odd}/mapping_rules.parquet")
+    start = lambda: risk_stream.start_reconcile_stream(spark, f"{landing}/legacy_output", f"{landing}/risk_extract", sheet, root, max_files=1)
+    start().awaitTermination()
+    want = rc.outcome_counts(risk.risk_alignment(spark, odd), risk.RISK_SPEC).select("run_date", *risk_stream.COUNTS)
+    assert spark.read.parquet(f"{root}/changes").select("batch_id").distinct().count() == 3
+    assert sorted(map(tuple, risk_stream.read_counts(spark, root).select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+    again = risk_stream.count_changes(spark, f"{root}/store", 2)
+    stored = spark.read.parquet(f"{root}/changes").where("batch_id = 2").drop("batch_id")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, stored.collect()))
+
+
 def test_stream_conversion_equals_batch(spark, sf0001, work):
     root = f"{work}/stream"
     query = risk_stream.start_convert_stream(
