@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,14 @@ from cutover.sources.tables import read_table
 
 TRAINING_PAGES = 500
 
-#: Elements whose content is never shown as text.
-HIDDEN = "script|style|title|template|noscript|svg|textarea|iframe|object|canvas"
+#: Elements whose content is plain characters up to their end tag and not part of the text.
+RAW = frozenset("script style title textarea iframe".split())
+#: Others whose content is never shown as text; one that nothing closes hides nothing.
+HIDDEN = RAW | frozenset("template noscript svg math object canvas".split())
+#: Elements that a slash closes, as in ``<svg/>``.
+SELF_CLOSING = frozenset(("svg", "math"))
+#: Elements that are followed inwards; text deeper down belongs to the last of them.
+DEEPEST = 200
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q ruby rt rp s samp small span "
@@ -36,15 +42,58 @@ SIBLINGS = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th"
 #: Elements that an unclosed paragraph ends before.
 _ENDS_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
-_MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+_TAG = re.compile(r"""<(/?)([a-z][^\s/>]*+)(?:[^'">]++|"[^"]*+"|'[^']*+')*+>""", re.IGNORECASE)
+_BROKEN_TAG = re.compile(r"<(/?)([a-z][^\s/>]*+)[^>]*+>", re.IGNORECASE)
+_MARK = re.compile("<[a-z/!?]", re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _MAIN = re.compile(r'data-main="([01])"')
 _PARTS = re.compile(r"[a-z]+")
 
 Block = tuple[tuple[str, ...], str, int]  # opening tags around it, text, characters of it inside links
+Tag = tuple[int, int, str, bool, str]  # start, end, name (none: not an element), whether it ends one, the tag itself
+
+
+@cache
+def _end_of(name: str) -> re.Pattern:
+    return re.compile(rf"</{name}\s*>", re.IGNORECASE)
+
+
+def markup(page: str) -> Iterator[Tag]:
+    """The tags of a page, with comments and hidden elements as single ones.
+
+    Takes time in proportion to the page, however broken it is: what was once looked
+    for in vain up to the end of the page is not looked for again.
+    """
+    tag, never_closed, at = _TAG, set(), 0
+    while mark := _MARK.search(page, at):
+        start, at = mark.start(), 0
+        if page.startswith("<!--", start):
+            at = page.find("-->", start + 4) + 3
+            yield start, at if at > 2 else len(page), "", False, ""
+            if at < 3:
+                return
+            continue
+        found = tag.match(page, start)
+        if not found and page[start + 1 : start + 3].strip("/")[:1].isalpha():
+            # A quote that stays open: from here on tags end at the next bracket.
+            tag = _BROKEN_TAG
+            found = tag.match(page, start)
+        if not found:
+            at = page.find(">", start) + 1
+            if not at:
+                return  # no further tag can end: the rest is text
+            yield start, at, "", False, ""
+            continue
+        at, name = found.end(), found[2].lower()
+        if name in HIDDEN and not found[1] and name not in never_closed and not (name in SELF_CLOSING and found[0].endswith("/>")):
+            if end := _end_of(name).search(page, at):
+                at, name = end.end(), ""
+            elif name in RAW:
+                yield start, len(page), "", False, ""
+                return
+            else:
+                never_closed.add(name)
+        yield start, at, "" if name in HIDDEN else name, bool(found[1]), found[0]
 
 
 def leaf_blocks(page: str) -> Iterator[Block]:
@@ -63,20 +112,19 @@ def leaf_blocks(page: str) -> Iterator[Block]:
         linked = 0
 
     at = 0
-    for found in _MARKUP.finditer(page):
-        if found.start() > at:
-            pieces.append(page[at : found.start()])
+    for start, end, name, closes, tag in markup(page):
+        if start > at:
+            pieces.append(page[at:start])
             if "a" in names:
-                linked += found.start() - at
-        at = found.end()
-        name = (found[3] or "").lower()
+                linked += start - at
+        at = end
         if not name:
             continue
         if name not in INLINE:
             yield from block()
         elif name in ("br", "img"):
             pieces.append(" ")
-        if found[2]:
+        if closes:
             if name in names:
                 last = len(names) - names[::-1].index(name) - 1
                 del names[last:], open_tags[last:]
@@ -89,13 +137,14 @@ def leaf_blocks(page: str) -> Iterator[Block]:
                         break
                     if names[k] not in INLINE:
                         break
-            names.append(name)
-            open_tags.append(found[0].lower())
+            if len(names) < DEEPEST:
+                names.append(name)
+                open_tags.append(tag.lower())
     pieces.append(page[at:])
     yield from block()
 
 
-@cache
+@lru_cache(100_000)
 def _tag_features(tag: str) -> tuple[str, ...]:
     name = re.match(r"<([^\s/>]+)", tag)[1]
     parts = {p for names in _NAMES.findall(tag) for p in _PARTS.findall(names)}

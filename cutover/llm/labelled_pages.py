@@ -44,7 +44,7 @@ class PageMaker:
     def opening(self, tags: tuple[str, ...], names: str) -> tuple[str, str]:
         pick, tag, name = self.random, self.random.choice(tags), self.random.choice(names.split())
         how = pick.random()
-        if how < 0.25 and tag not in ("div", "td", "ul", "ol", "p"):
+        if how < (0.6 if tag == "aside" else 0.25) and tag not in ("div", "td", "ul", "ol", "p"):
             return tag, f"<{tag}>"
         return tag, f'<{tag} {pick.choice(("class", "class", "id"))}="{name}">'
 
@@ -76,23 +76,23 @@ class PageMaker:
         parts = [pick.choice((title, f"<header>{title}</header>", ""))]
         for _ in range(pick.choice((0, 1, 2, 4, 8, 14))):
             kind = pick.random()
-            if kind < 0.72:
+            if kind < 0.68:
                 parts.append(f"<p>{self.paragraph()}" + pick.choice(("</p>", "</p>", "<br>")))
-            elif kind < 0.8:
+            elif kind < 0.76:
                 parts.append(f"<h2>{self.words(1, 8)}</h2>")
-            elif kind < 0.86:
+            elif kind < 0.82:
                 items = "".join(f"<li>{self.sentence(2, 12)}</li>" for _ in range(pick.randint(2, 6)))
                 parts.append(f"<ul>{items}</ul>")
-            elif kind < 0.9:
+            elif kind < 0.86:
                 parts.append(f"<blockquote>{self.paragraph()}</blockquote>")
-            elif kind < 0.93:
+            elif kind < 0.89:
                 parts.append(f"<figure><img><figcaption>{self.sentence()}</figcaption></figure>")
-            elif kind < 0.95:
+            elif kind < 0.91:
                 parts.append(f"<table><tr><td>{self.words(1, 3)}</td><td>{self.words(1, 3)}</td></tr></table>")
-            elif kind < 0.97:
+            elif kind < 0.93:
                 parts.append(f'<p>{self.sentence()} <a href="#">{self.words(1, 5)}</a> {self.sentence()}</p>')
             else:
-                parts.append(self.aside(pick.choice(("advert", "share", "sidebar", "notice"))))
+                parts.append(self.aside(pick.choice(("advert", "share", "sidebar", "sidebar", "notice"))))
         if len(parts) == 1 and not parts[0]:
             parts.append(f"<p>{self.paragraph()}</p>")
         if pick.random() < 0.15:

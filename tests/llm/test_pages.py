@@ -111,6 +111,46 @@ def test_main_text(spark, field):
     assert found[5] == ("Long words here. " * 50_000).strip()
 
 
+def text_of(page):
+    return "\n".join(text for _, text, _ in html_extraction.leaf_blocks(page))
+
+
+@pytest.mark.parametrize("page, text", [
+    ('<p>one <svg class="icon"/> two</p><p>three</p>', "one two\nthree"),
+    ("<p>a<svg><path d='x>y'/><text>no</text></svg>b</p>", "ab"),
+    ("<p>a<object>b<p>c", "ab\nc"),
+    ("<p>a < b <3 and a<b>c</b></p>", "a < b <3 and ac"),
+    ('<p>one<a href="x>two</a><p>three</p>', "onetwo\nthree"),
+    ("<p>one</p><script>if (a<b) {}", "one"),
+    ("<p>one<!-- <p>no</p> --> two<!-- never ends <p>no", "one two"),
+    ("<p>one <a href", "one <a href"),
+])
+def test_broken_markup(page, text):
+    assert text_of(page) == text
+
+
+@pytest.mark.parametrize("part", ["<a ", "<svg>", "<object ", "<b>", "<div>x", "<a b='", '<a "\'>', "<!-", "</x>", "<p ", "<!--", "< ", "<svg/><a '>\""])
+def test_time_grows_with_the_page_alone(part):
+    """A million characters of markup that nothing closes take seconds."""
+    from time import process_time
+
+    start = process_time()
+    list(html_extraction.leaf_blocks("<p>start</p>" + part * (1_000_000 // len(part))))
+    assert process_time() - start < 20
+
+
+def test_sidebars_inside_an_article(field):
+    """Made-up pages with a plain aside between paragraphs."""
+    for page in (
+        "<body><article><h1>Title here</h1><p>First words of the text.</p><aside>Read more of this.</aside><p>Last words, and more.</p></article></body>",
+        "<body><main><p>First words of the text.</p><aside><h3>Related</h3><p>Other stories are here.</p></aside><p>Last words, and more.</p></main></body>",
+    ):
+        blocks = list(html_extraction.leaf_blocks(page))
+        labels = field.label(blocks)
+        assert [y for y, (tags, *_) in zip(labels, blocks) if "<aside>" in tags] == [0] * sum("<aside>" in b[0] for b in blocks)
+        assert all(y for y, (tags, *_) in zip(labels, blocks) if "<aside>" not in tags)
+
+
 def brute_labels(field, blocks):
     """The best of all labellings."""
     from itertools import product
