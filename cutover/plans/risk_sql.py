@@ -289,3 +289,51 @@ SELECT *, unequal_share - (
   WHERE e.column_name = s.column_name AND e.run_date < s.run_date AND e.pairs > 0) AS share_change
 FROM shares s
 """)
+
+# One-sided rows by the first cause that holds, looking at all rows of the other side.
+ONE_SIDED_CAUSES = _with_pairs(r"""
+, sided AS (
+  SELECT *, 'legacy_only' AS side, in_converted AS there FROM pairs UNION ALL
+  SELECT *, 'converted_only' AS side, in_legacy AS there FROM pairs),
+other AS (
+  SELECT DISTINCT side, run_date, k1, k2, lower(translate(k1, ' ' || chr(9), '')) AS s1, lower(translate(k2, ' ' || chr(9), '')) AS s2
+  FROM sided WHERE there),
+judged AS (
+  SELECT p.run_date, p.status AS side, p.risk_id, CASE
+    WHEN (p.status, p.run_date, p.k1, p.k2) IN (SELECT (side, run_date, k1, k2) FROM other) THEN 'surplus'
+    WHEN (p.status, p.run_date, lower(translate(p.k1, ' ' || chr(9), '')), lower(translate(p.k2, ' ' || chr(9), '')))
+      IN (SELECT (side, run_date, s1, s2) FROM other) THEN 'spelling'
+    WHEN (p.status, p.run_date, p.k1) IN (SELECT (side, run_date, k1) FROM other) THEN 'domain'
+    WHEN (p.status, p.k1, p.k2) IN (SELECT (side, k1, k2) FROM other) THEN 'other_date'
+    ELSE 'absent' END AS cause
+  FROM pairs p WHERE status IN ('legacy_only', 'converted_only'))
+SELECT run_date, side, cause, count(*) AS rows, min(risk_id) AS example_risk_id FROM judged GROUP BY ALL
+""")
+
+# The conversion with the first characters of the source in place of the flag and date rules.
+_PREFIXED_ROWS = f"""
+SELECT * REPLACE (coalesce(trim(substring(s_active, 1, 1)), '') AS active_ind, coalesce(trim(substring(s_created, 1, 10)), '') AS created_dt),
+  active_ind AS was_active_ind, created_dt AS was_created_dt
+FROM ({CONVERTED_RISK_ROWS.replace("e.run_date AS run_date", "e.run_date AS run_date, e.active AS s_active, e.create_time AS s_created")})
+"""
+
+
+def _unequal(c: str) -> str:
+    return f"count(*) FILTER (WHERE in_legacy AND in_converted AND NOT m_{c})"
+
+
+# What those two rules change, per run date and compared column.
+PREFIX_IMPACT = f"""
+WITH before_pairs AS ({RISK_PAIRS}), after_pairs AS ({_pairs(_PREFIXED_ROWS)}), changed AS ({_PREFIXED_ROWS}),
+{", ".join(
+    f"{name}_cells AS (" + " UNION ALL ".join(f"SELECT run_date, '{c}' AS column_name, {_unequal(c)} AS n FROM {name}_pairs GROUP BY run_date" for c in _COMPARED) + ")"
+    for name in ("before", "after")
+)},
+altered AS ({" UNION ALL ".join(
+    f"SELECT run_date, '{c}' AS column_name, count(*) AS n, "
+    + (f"count(*) FILTER (WHERE {c} <> was_{c})" if c in ("active_ind", "created_dt") else "0") + " AS altered FROM changed GROUP BY run_date"
+    for c in _COMPARED
+)})
+SELECT run_date, column_name, coalesce(a.n, 0) AS converted_rows, coalesce(a.altered, 0) AS altered, b.n AS unequal_before, f.n AS unequal_after
+FROM before_cells b JOIN after_cells f USING (run_date, column_name) LEFT JOIN altered a USING (run_date, column_name)
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from cutover.plans import batch, batch_sql, by_sheet, by_sheet_sql, causes, extracts, extracts_sql, fields, fields_sql, risk, risk_sql
+from cutover.plans import batch, batch_sql, by_sheet, by_sheet_sql, causes, extracts, extracts_sql, fields, fields_sql
+from cutover.plans import history, history_sql, impact, one_sided, risk, risk_sql
 from cutover.streaming import risk_stream
 
 CASES = [
@@ -25,6 +26,9 @@ CASES = [
     (by_sheet.exposure_control_totals, by_sheet_sql.EXPOSURE_CONTROL_TOTALS),
     (causes.recon_causes, risk_sql.CAUSES),
     (causes.recon_trend, risk_sql.TREND),
+    (one_sided.recon_one_sided_causes, risk_sql.ONE_SIDED_CAUSES),
+    (impact.sheet_change_impact, risk_sql.PREFIX_IMPACT),
+    (history.risk_history, history_sql.RISK_PERIODS),
     (extracts.extract_column_profile, extracts_sql.EXTRACT_COLUMN_PROFILE),
     (extracts.repeated_extract_lines, extracts_sql.REPEATED_EXTRACT_LINES),
     (extracts.compact_date_to_iso, extracts_sql.COMPACT_DATES_TO_ISO),
@@ -77,7 +81,7 @@ def test_applied_sheet_matches_sql(spark, sf001, con):
 
 
 # Nulls, repeated rows and repeated keys change how rows pair.
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("plans.risk", "by_sheet", "causes"))]
+ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("plans.risk", "by_sheet", "causes", "one_sided", "impact", "history"))]
 
 
 @pytest.mark.parametrize("job, sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
