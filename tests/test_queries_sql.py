@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_duck, rows_of_spark
-from cutover.plans import batch, batch_sql, by_sheet, by_sheet_sql, causes, extracts, extracts_sql, fields, fields_sql
+from cutover.plans import batch, batch_sql, by_sheet, by_sheet_sql, causes, draft, draft_sql, extracts, extracts_sql, fields, fields_sql
 from cutover.plans import history, history_sql, impact, one_sided, risk, risk_sql
 from cutover.streaming import risk_stream
 
@@ -28,6 +28,7 @@ CASES = [
     (causes.recon_trend, risk_sql.TREND),
     (one_sided.recon_one_sided_causes, risk_sql.ONE_SIDED_CAUSES),
     (impact.sheet_change_impact, risk_sql.PREFIX_IMPACT),
+    (draft.draft_mapping_sheet, draft_sql.DRAFTED_SHEETS),
     (history.risk_history, history_sql.RISK_PERIODS),
     (extracts.extract_column_profile, extracts_sql.EXTRACT_COLUMN_PROFILE),
     (extracts.repeated_extract_lines, extracts_sql.REPEATED_EXTRACT_LINES),
@@ -81,7 +82,7 @@ def test_applied_sheet_matches_sql(spark, sf001, con):
 
 
 # Nulls, repeated rows and repeated keys change how rows pair.
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("plans.risk", "by_sheet", "causes", "one_sided", "impact", "history"))]
+ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("plans.risk", "by_sheet", "causes", "one_sided", "impact", "history", "draft"))]
 
 
 @pytest.mark.parametrize("job, sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
