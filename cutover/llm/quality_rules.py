@@ -126,7 +126,7 @@ def prune_rule(rule: Rule, data: dict[str, np.ndarray], low: np.ndarray) -> tupl
     return best[1:]
 
 
-def learn_rules(data: dict[str, np.ndarray], low: np.ndarray, most: int = 20) -> list[Rule]:
+def learn_rules(data: dict[str, np.ndarray], low: np.ndarray) -> list[Rule]:
     """An ordered list of rules for the rows where ``low`` is true.
 
     Two thirds of the rows grow rules and the others prune them. Learning ends
@@ -134,7 +134,7 @@ def learn_rules(data: dict[str, np.ndarray], low: np.ndarray, most: int = 20) ->
     """
     grown_on = np.arange(len(low)) % 3 != 0
     left, rules = np.ones(len(low), bool), []
-    while len(rules) < most and low[left & grown_on].sum() >= LEAST_COVERED:
+    while low[left & grown_on].sum() >= LEAST_COVERED:
         grow, prune = left & grown_on, left & ~grown_on
         rule = grow_rule({f: v[grow] for f, v in data.items()}, low[grow])
         if not rule:

@@ -1,9 +1,9 @@
 """Token counts of whole texts, without shuffling a single pre-token.
 
 Two tiers answer for a word's number of tokens. The first is a compact table of
-frequent words, taken from a small sample of texts and broadcast. Words outside
-it are encoded once and kept in a cache of the worker process. The sample only
-decides what is looked up at once; every count is exact.
+the words that are frequent in the corpus, which is broadcast. Words outside it are
+encoded once and kept in a cache of the worker process. To find the frequent words,
+each task counts those of its own texts and passes on the most common ones alone.
 """
 
 from __future__ import annotations
@@ -19,27 +19,37 @@ from cutover.llm.common import batch_of, bound_batches, text_groups, vocabulary_
 from cutover.llm.pretokens import WORD, worker_cache
 from cutover.sources.tables import read_table
 
-#: Texts sampled for the first tier, and the words it holds at most.
-SAMPLE_TEXTS = 2_000
+#: Words that the first tier holds at most, and that each task passes on.
 FREQUENT_WORDS = 50_000
+#: Words that a task counts at a time. Beyond that it drops its rarer half, which
+#: can cost a word its place in the first tier but no text a token.
+COUNTED_WORDS = 400_000
 
-_WORD_LENGTH = pa.schema([("word", pa.string()), ("n_tokens", pa.int64())])
+_WORD_COUNT = pa.schema([("word", pa.string()), ("n", pa.int64())])
 
 
 def frequent_lengths(docs: DataFrame, tokenizer: str) -> dict[str, int]:
-    """Numbers of tokens of the most frequent words of a bounded sample of texts."""
+    """Numbers of tokens of the most frequent words of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen.update(WORD.findall(text))
-        words = [w for w, _ in seen.most_common(FREQUENT_WORDS)]
-        encoded = worker_cache(tokenizer, lengths=True).tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        yield batch_of((words, [len(e) for e in encoded]), _WORD_LENGTH)
-
-    sample = docs.where(F.col("text").isNotNull()).select("text").limit(SAMPLE_TEXTS).coalesce(1)
-    return dict(map(tuple, sample.mapInArrow(count, "word string, n_tokens long").collect()))
+            for group in text_groups(batch.column(0).to_pylist()):
+                for text in group:
+                    seen.update(WORD.findall(text))
+                if len(seen) > COUNTED_WORDS:
+                    seen = Counter(dict(seen.most_common(COUNTED_WORDS // 2)))
+        yield batch_of(tuple(zip(*seen.most_common(FREQUENT_WORDS))) or ((), ()), _WORD_COUNT)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            encoded = worker_cache(tokenizer, lengths=True).tokenizer.encode_batch_fast(words, add_special_tokens=False)
+            yield batch_of((words, [len(e) for e in encoded]), _WORD_COUNT)
+
+    counted = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    common = counted.orderBy(F.col("n").desc(), "word").limit(FREQUENT_WORDS)
+    return dict(map(tuple, common.mapInArrow(encode, "word string, n long").collect()))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:

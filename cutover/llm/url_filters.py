@@ -4,12 +4,17 @@ The list is held in a cascade of Bloom filters. The first level encodes the
 listed hosts, the second those other hosts of the corpus that the first wrongly
 lets through, the third the listed hosts that the second holds wrongly, and so
 on until no host is wrong. Over all hosts of the corpus the answer is therefore
-exact, from a few bits for each listed host and without a join.
+exact, from a few bits for each listed host and without joining pages to the list.
+
+A list of any length works the same way: its hosts are dealt by hash to as many
+cascades as keep every level small, and a task holds only one of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +26,10 @@ from cutover.sources.tables import materialize, read_table
 
 BITS_PER_KEY = 10
 HASHES = 5
-#: Bytes of one level that may be broadcast; a longer list is joined instead.
-LEVEL_BYTES = 256 << 20
+#: Bytes of one level, about. Longer lists are dealt to several cascades.
+LEVEL_BYTES = 64 << 20
+#: More than the share of unlisted hosts that a level wrongly lets through.
+WRONGLY_HELD = 0.02
 
 #: Host (with its subdomains), path prefix and verdict.
 RULES = [
@@ -37,11 +44,16 @@ UNWANTED = ("spam", "adult", "casino", "porn", "malware")
 Level = tuple[np.ndarray, int]  # words of 64 bits, number of the level
 
 
+def _lower_case(text: Column | str) -> Column:
+    """A to Z in lower case, other letters as they are."""
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def host_and_path(url: str) -> tuple[Column, Column]:
     """The host of a URL column in lower case (A to Z only) and its path; both empty without ``://``."""
     found = r"(?s)^.*?://([^/?#]*)([^?#]*)"
     host, path = (F.coalesce(F.regexp_extract(url, found, k), F.lit("")) for k in (1, 2))
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
+    return _lower_case(host), path
 
 
 def longest_rule(host: str, path: str, rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
@@ -94,13 +106,11 @@ def _level(keys: DataFrame, count: int, level: int) -> Level:
     return words, level
 
 
-def build_cascade(keys: DataFrame) -> list[Level] | None:
-    """The cascade for all distinct ``keys`` (h1, h2, listed); None if a level would be too large."""
+def build_cascade(keys: DataFrame) -> list[Level]:
+    """The cascade for all distinct ``keys`` (h1, h2, listed)."""
     levels: list[Level] = []
     wrong, side = keys.where("listed"), True
     while count := wrong.count():
-        if count * BITS_PER_KEY > 8 * LEVEL_BYTES:
-            return None
         levels.append(_level(wrong, count, len(levels) + 1))
         side = not side
         # Keys of the other side that every level so far lets through.
@@ -118,29 +128,47 @@ def _member(spark: SparkSession, levels: list[Level]) -> Callable[..., Column]:
     return F.arrow_udf(run, "boolean")
 
 
-def judge_urls(pages: DataFrame, unwanted: Column, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
+def cascades_needed(hosts: DataFrame) -> int:
+    """How many cascades keep each level within ``LEVEL_BYTES``, about."""
+    n, listed = hosts.agg(F.count(F.lit(1)), F.count_if("listed")).first()
+    largest = max(listed, n * WRONGLY_HELD)
+    return max(1, math.ceil(largest * BITS_PER_KEY / 8 / LEVEL_BYTES))
+
+
+def judge_urls(pages: DataFrame, unwanted: DataFrame, rules: list[tuple[str, str, str]] = RULES) -> DataFrame:
     """Judges each URL of ``pages`` (page_id, url).
 
-    The longest fitting rule decides. Without one, a page is blocked if its host
-    is listed, which the condition ``unwanted`` on the column host says of the
-    corpus's hosts, and else allowed. A URL that is null or has no ``://`` has an
-    empty host and path. Returns page_id, host, path, rule and verdict.
+    The longest fitting rule decides. Without one, a page is blocked if its host is
+    in the table ``unwanted`` (host; repeated and null ones and A to Z in capitals do
+    no harm), and else allowed. A URL that is null or has no ``://`` has an empty host
+    and path. Returns page_id, host, path, rule and verdict.
     """
+    spark = pages.sparkSession
     host, path = host_and_path("url")
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     hashes = (F.xxhash64("host").alias("h1"), F.xxhash64(F.lit("host"), "host").alias("h2"))
-    hosts = parsed.select("host").distinct().select("host", *hashes, F.coalesce(unwanted, F.lit(False)).alias("listed"))
-    hosts = materialize(hosts, "hosts")
-    levels = build_cascade(hosts)
-    if levels is None:
-        parsed = parsed.join(hosts.select("host", "listed"), "host")
-    else:
-        parsed = parsed.withColumn("listed", _member(pages.sparkSession, levels)(*hashes))
+    # Only the corpus's distinct hosts meet the list in a join, to build the cascades.
+    names = unwanted.select(_lower_case("host").alias("host")).distinct().withColumn("listed", F.lit(True))
+    hosts = parsed.select("host").distinct().join(names, "host", "left")
+    hosts = materialize(hosts.select("host", *hashes, F.coalesce("listed", F.lit(False)).alias("listed")), "hosts")
+    many = cascades_needed(hosts)
+    dealt = F.pmod(F.xxhash64("host", F.lit("cascade")), F.lit(many))
+    judged = []
+    for k in range(many):
+        own = dealt == k if many > 1 else F.lit(True)
+        judged.append(parsed.where(own).withColumn("listed", _member(spark, build_cascade(hosts.where(own)))(*hashes)))
     rule, verdict = longest_rule("host", "path", rules)
     listed = F.when(F.col("listed"), "block").otherwise("allow")
-    return parsed.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, listed).alias("verdict"))
+    every = reduce(DataFrame.unionByName, judged)
+    return every.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(verdict, listed).alias("verdict"))
+
+
+def hosts_named(pages: DataFrame, words: tuple[str, ...] = UNWANTED) -> DataFrame:
+    """A list of the hosts of ``pages`` that have one of some words in their names."""
+    return pages.select(host_and_path("url")[0].alias("host")).where(F.col("host").rlike("|".join(words))).distinct()
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages their URLs block."""
-    return judge_urls(read_table(spark, folder, "pages"), F.col("host").rlike("|".join(UNWANTED)))
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages, hosts_named(pages))

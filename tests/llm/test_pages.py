@@ -18,7 +18,9 @@ def test_url_rules_and_exact_list(spark, monkeypatch):
     }
     rows = [(k, u, "x") for k, u in urls.items()] + [(100 + k, f"http://{'bad' if k % 3 else 'fine'}{k}.org/", "x") for k in range(3000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, host string")
-    found = {r.page_id: tuple(r)[1:] for r in url_filters.judge_urls(pages, F.col("host").startswith("bad")).collect()}
+    hosts = [(f"Bad{k}.ORG",) for k in range(20_000) if k % 3 or k < 9] + [(None,), ("bad7.org",)]
+    unwanted = spark.createDataFrame(hosts, "host string")
+    found = {r.page_id: tuple(r)[1:] for r in url_filters.judge_urls(pages, unwanted).collect()}
     assert found[1] == ("a.example.net", "/en/x", "example.net/en/", "allow")
     assert found[2] == ("example.net", "", None, "allow")
     assert found[3] == ("b.net", "/de", "net/", "block")
@@ -27,10 +29,11 @@ def test_url_rules_and_exact_list(spark, monkeypatch):
     assert found[7] == found[8] == ("", "", None, "allow")
     assert found[9][3] == "block"
     assert all(found[100 + k][3] == ("block" if k % 3 else "allow") for k in range(3000))
-    monkeypatch.setattr(url_filters, "LEVEL_BYTES", 1)  # too long a list is joined
-    joined = {r.page_id: tuple(r)[1:] for r in url_filters.judge_urls(pages, F.col("host").startswith("bad")).collect()}
-    assert joined == found
-    assert url_filters.judge_urls(pages.limit(0), F.lit(True)).count() == 0
+    monkeypatch.setattr(url_filters, "LEVEL_BYTES", 1000)  # a long list takes several cascades
+    dealt = [tuple(r) for r in url_filters.judge_urls(pages, unwanted).collect()]
+    assert len(dealt) == len(rows) and {r[0]: r[1:] for r in dealt} == found
+    assert url_filters.judge_urls(pages.limit(0), unwanted).count() == 0
+    assert url_filters.judge_urls(pages, unwanted.limit(0)).where("rule IS NULL AND verdict = 'block'").count() == 0
 
 
 def arc(version, content, url="http://a.org/a b"):
