@@ -5,6 +5,9 @@ header lines after it; each record is a header line and as many bytes as it
 declares. Conversion gives each record what WARC asks for beyond that: an
 identifier, an ISO timestamp, a type and digests. Records with equal payloads
 are stored once: the first is the response, the others revisit it.
+
+Archives may be compressed, as one gzip member or one for each record. A damaged
+record is set aside with its reason, and reading goes on at the next header line.
 """
 
 from __future__ import annotations
@@ -27,6 +30,9 @@ from cutover.llm.common import BATCH_BYTES, batch_of, bound_batches, read_files,
 
 #: Bytes of records, before compression, after which a task begins another archive.
 ARCHIVE_BYTES = 32 << 20
+#: Bytes of a compressed archive that are unpacked at a time.
+UNPACKED_AT_ONCE = 16 << 10
+GZIP = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 #: Fields of an ARC header line by the version that the version block states.
@@ -44,33 +50,86 @@ class ArcRecord(NamedTuple):
     content: bytes
 
 
-def read_arc(data: bytes) -> Iterator[ArcRecord]:
-    """The records of an ARC archive after its version block.
+class Damage(NamedTuple):
+    """A place in an archive (in bytes, after unpacking) where no record can be read."""
+
+    at: int
+    reason: str
+
+
+def unpack(data: bytes) -> tuple[bytes, str | None]:
+    """An archive's bytes, decompressed if need be, and what is wrong with the compression.
+
+    Of a damaged member only what comes before the damage is left; later members are whole.
+    """
+    if not data.startswith(GZIP):
+        return data, None
+    parts, wrong, begin = [], None, 0
+    while 0 <= begin < len(data):
+        member, at = zlib.decompressobj(31), begin
+        try:
+            while not member.eof and at < len(data):
+                piece = data[at : at + UNPACKED_AT_ONCE]
+                parts.append(member.decompress(piece))
+                at += len(piece) - len(member.unused_data)
+            if not member.eof:
+                wrong = wrong or "the last gzip member is cut off"
+            begin = at
+        except zlib.error as error:
+            wrong = wrong or f"damaged gzip member: {error}"
+            begin = data.find(GZIP, begin + 1)
+    return b"".join(parts), wrong
+
+
+def _header(data: bytes, at: int, names: tuple[str, ...]) -> tuple[list[str], int] | None:
+    """The fields of the header line at a place and where its content begins; None if
+    there is no such line or the archive ends before its content does.
 
     A field may hold spaces in its URL only, so lines are read from their end.
-    Raises ValueError where a header line or length doesn't fit the version.
     """
-    at, fields = 0, ARC_FIELDS["1"]
+    end = data.find(b"\n", at)
+    parts = data[at : max(end, at)].decode("utf-8", "replace").rstrip("\r").rsplit(" ", len(names) - 1)
+    fits = len(parts) == len(names) and parts[-1].isdecimal() and ":" in parts[0] and timestamp(parts[2])
+    return (parts, end + 1) if fits and end + 1 + int(parts[-1]) <= len(data) else None
+
+
+def scan_arc(data: bytes) -> Iterator[ArcRecord | Damage]:
+    """The records of an ARC archive after its version block, and the damaged places between them."""
+    data, wrong = unpack(data)
+    at, fields, damaged = 0, ARC_FIELDS["1"], False
     while at < len(data):
         if data[at : at + 1] in b"\r\n":
             at += 1
             continue
-        end = data.find(b"\n", at)
-        line = data[at : end if end >= 0 else len(data)].decode("utf-8", "replace").rstrip("\r")
-        version_block = line.startswith("filedesc:")
-        names = ARC_FIELDS["1"] if version_block else fields
-        parts = line.rsplit(" ", len(names) - 1)
-        if end < 0 or len(parts) != len(names) or not parts[-1].isdigit() or end + 1 + int(parts[-1]) > len(data):
-            raise ValueError(f"not an ARC record at byte {at}: {line[:100]!r}")
-        content = data[end + 1 : end + 1 + int(parts[-1])]
-        at = end + 1 + len(content)
-        if version_block:
-            version = content.split(b" ", 1)[0].decode("ascii", "replace")
-            if version not in ARC_FIELDS:
-                raise ValueError(f"unknown ARC version {version!r}")
+        version_block = data.startswith(b"filedesc:", at)
+        found = _header(data, at, ARC_FIELDS["1"] if version_block else fields)
+        if not found:
+            if not damaged:
+                yield Damage(at, f"not an ARC record: {data[at : at + 100]!r}")
+            damaged = True
+            at = data.find(b"\n", at) + 1 or len(data)
+            continue
+        parts, start = found
+        damaged = False
+        content = data[start : start + int(parts[-1])]
+        at = start + len(content)
+        if not version_block:
+            yield ArcRecord(*parts[:4], content)
+        elif (version := content.split(b" ", 1)[0].decode("ascii", "replace")) in ARC_FIELDS:
             fields = ARC_FIELDS[version]
         else:
-            yield ArcRecord(*parts[:4], content)
+            yield Damage(start, f"unknown ARC version {version!r}")
+            return
+    if wrong:
+        yield Damage(len(data), wrong)
+
+
+def read_arc(data: bytes) -> Iterator[ArcRecord]:
+    """The records of a sound ARC archive; raises ValueError at the first damaged place."""
+    for record in scan_arc(data):
+        if isinstance(record, Damage):
+            raise ValueError(f"{record.reason} at byte {record.at}")
+        yield record
 
 
 def split_response(content: bytes) -> tuple[bytes, bytes]:
@@ -91,10 +150,13 @@ def record_id(url: str, date: str, source: str) -> str:
     return f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {date} {url}')}"
 
 
-def timestamp(date: str) -> str:
-    """An ARC date (yyyyMMddHHmmss, or less of it) as WARC writes it."""
+def timestamp(date: str) -> str | None:
+    """An ARC date (yyyyMMddHHmmss, or less of it) as WARC writes it; None if there is no such date."""
     digits = date + "00000101000000"[len(date) :]
-    return datetime.strptime(digits, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+    try:
+        return datetime.strptime(digits, "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+    except ValueError:
+        return None
 
 
 def warc_record(record: ArcRecord, source: tuple[int, int], first: tuple[int, int]) -> bytes:
@@ -139,7 +201,8 @@ def convert_archives(archives: DataFrame, path: str) -> None:
 
     ``archives`` has archive_id, an integer, and content, the archive's bytes. Of
     records with equal payloads, also empty ones, the first by archive_id and
-    position in the archive becomes the response. Null contents are left out.
+    position in the archive becomes the response. Null contents are left out, and so
+    are damaged records; ``damaged_records`` lists those.
     """
     bound_batches(archives.sparkSession)
     place = pa.schema([("archive_id", pa.int64()), ("position", pa.int64()), ("digest", pa.string())])
@@ -153,7 +216,7 @@ def convert_archives(archives: DataFrame, path: str) -> None:
             rows, size = [], 0
             for batch in batches:
                 for source, content in zip(*(c.to_pylist() for c in batch.columns)):
-                    for position, record in enumerate(read_arc(content)):
+                    for position, record in enumerate(r for r in scan_arc(content) if isinstance(r, ArcRecord)):
                         row = (source, position, digest(split_response(record.content)[1]))
                         rows.append(row + record if whole else row)
                         size += len(record.content) if whole else 100
@@ -188,6 +251,23 @@ def convert_archives(archives: DataFrame, path: str) -> None:
     write_files(joined.mapInArrow(write, "content binary"), "content", path)
 
 
+def damaged_records(archives: DataFrame) -> DataFrame:
+    """What ``convert_archives`` has to leave out of ``archives``: archive_id, at (bytes
+    before it in the archive, after unpacking) and reason."""
+    bound_batches(archives.sparkSession)
+    schema = pa.schema([("archive_id", pa.int64()), ("at", pa.int64()), ("reason", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources = zip(*(c.to_pylist() for c in batch.columns))
+            rows = [(source, *r) for source, content in sources for r in scan_arc(content) if isinstance(r, Damage)]
+            if rows:
+                yield batch_of(zip(*rows), schema)
+
+    given = archives.where("content IS NOT NULL AND archive_id IS NOT NULL").select(F.col("archive_id").cast("long"), "content")
+    return given.mapInArrow(run, "archive_id long, at long, reason string")
+
+
 def _member(data: bytes) -> bytes:
     packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     return packer.compress(data) + packer.flush()

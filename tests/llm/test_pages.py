@@ -1,10 +1,10 @@
 """URL filters, archive conversion and main-text extraction."""
 
 import base64
+import gzip
 import hashlib
 
 import pytest
-from pyspark.sql import functions as F
 
 from cutover.llm import arc_conversion, html_extraction, url_filters
 from cutover.llm.labelled_pages import labelled_pages
@@ -87,6 +87,30 @@ def test_archive_with_several_records(spark):
     ]
 
 
+def test_compressed_and_damaged_archives(spark):
+    """Made-up archives: compressed whole or by record, cut off, and with corrupted parts."""
+    line = b"http://b.org/%d 192.0.2.1 20200301 text/html 4\n"
+    records = [arc(1, b"zero") + b"\n"] + [line % k + b"pg%02d\n" % k for k in range(1, 5)]
+    plain = b"".join(records)
+    packed = [gzip.compress(r) for r in records]
+    broken = bytearray(packed[2])
+    broken[12:16] = b"\xff" * 4
+    archives = {
+        1: gzip.compress(plain), 2: b"".join(packed), 3: b"".join([*packed[:2], bytes(broken), *packed[3:]]), 4: b"".join(packed)[:-25],
+        5: plain.replace(b"20200301 text/html 4\npg02", b"20201301 text/html 4\npg02"), 6: plain.replace(b"4\npg03", b"9999\npg03"), 7: b"no archive",
+    }
+    table = spark.createDataFrame([(k, bytes(v)) for k, v in archives.items()], "archive_id long, content binary")
+    path = work_folder(spark, "warc")
+    arc_conversion.convert_archives(table, path)
+    found = {}
+    for r in arc_conversion.read_archives(spark, path).where("url LIKE '%b.org%'").collect():
+        found.setdefault(r.archive_id, set()).add(int(r.url[-1]))
+    whole = {1, 2, 3, 4}
+    assert found == {1: whole, 2: whole, 3: whole - {2}, 4: whole - {4}, 5: whole - {2}, 6: whole - {3}}
+    damaged = {r.archive_id for r in arc_conversion.damaged_records(table).collect()}
+    assert damaged == {3, 4, 5, 6, 7}
+
+
 @pytest.fixture(scope="module")
 def field():
     return html_extraction.train(labelled_pages(300))
