@@ -26,10 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutover.llm.common import BATCH_BYTES, batch_of, bound_batches, read_files, write_files
+from cutover.llm.common import batch_of, bound_batches, read_files, write_files
+from cutover.sources.tables import materialize
 
 #: Bytes of records, before compression, after which a task begins another archive.
 ARCHIVE_BYTES = 32 << 20
+#: Tasks among which the records of one repeated payload are dealt.
+SHARES = 32
 #: Bytes of a compressed archive that are unpacked at a time.
 UNPACKED_AT_ONCE = 16 << 10
 GZIP = b"\x1f\x8b\x08"
@@ -206,48 +209,43 @@ def convert_archives(archives: DataFrame, path: str) -> None:
     """
     bound_batches(archives.sparkSession)
     place = pa.schema([("archive_id", pa.int64()), ("position", pa.int64()), ("digest", pa.string())])
-    fields = [pa.field(n, pa.binary() if n == "content" else pa.string()) for n in ArcRecord._fields]
-
-    def split(whole: bool) -> DataFrame:
-        """A row for each record: its place and payload digest, and if ``whole`` its fields."""
-        schema = pa.schema([*place, *fields]) if whole else place
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows, size = [], 0
-            for batch in batches:
-                for source, content in zip(*(c.to_pylist() for c in batch.columns)):
-                    for position, record in enumerate(r for r in scan_arc(content) if isinstance(r, ArcRecord)):
-                        row = (source, position, digest(split_response(record.content)[1]))
-                        rows.append(row + record if whole else row)
-                        size += len(record.content) if whole else 100
-                        if size > BATCH_BYTES:
-                            yield batch_of(zip(*rows), schema)
-                            rows, size = [], 0
-            if rows:
-                yield batch_of(zip(*rows), schema)
 
-        names = "archive_id long, position long, digest string"
-        return given.mapInArrow(run, names + ", url string, address string, date string, kind string, content binary" * whole)
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source, content in zip(*(c.to_pylist() for c in batch.columns)):
+                digests = [digest(split_response(r.content)[1]) for r in scan_arc(content) if isinstance(r, ArcRecord)]
+                yield batch_of(([source] * len(digests), range(len(digests)), digests), place)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("content", pa.binary())])
         # An empty member ends each file, so that its last byte is zero.
         members, size, last = [], 0, _member(b"")
         for batch in batches:
-            for *places, url, address, date, kind, content in zip(*(c.to_pylist() for c in batch.columns)):
-                record = warc_record(ArcRecord(url, address, date, kind, content), tuple(places[:2]), tuple(places[2:]))
-                members.append(_member(record))
-                size += len(record)
-                if size > ARCHIVE_BYTES:
-                    yield batch_of(([b"".join([*members, last])],), schema)
-                    members, size = [], 0
+            for source, content, revisits in zip(*batch.columns):
+                source = source.as_py()
+                firsts = {r["position"]: (r["first_archive"], r["first_position"]) for r in revisits.as_py() or ()}
+                records = (r for r in scan_arc(content.as_py()) if isinstance(r, ArcRecord))
+                for position, found in enumerate(records):
+                    record = warc_record(found, (source, position), firsts.get(position, (source, position)))
+                    members.append(_member(record))
+                    size += len(record)
+                    if size > ARCHIVE_BYTES:
+                        yield batch_of(([b"".join([*members, last])],), schema)
+                        members, size = [], 0
         if members:
             yield batch_of(([b"".join([*members, last])],), schema)
 
     given = archives.where("content IS NOT NULL AND archive_id IS NOT NULL").select(F.col("archive_id").cast("long"), "content")
-    first = split(False).groupBy("digest").agg(F.min(F.struct("archive_id", "position")).alias("first"))
-    places = ("archive_id", "position", F.col("first.archive_id").alias("first_archive"), F.col("first.position").alias("first_position"))
-    joined = split(True).join(first, "digest").select(*places, *ArcRecord._fields)
+    records = materialize(given.mapInArrow(places, "archive_id long, position long, digest string"), "arc-records")
+    # Only places and digests are compared. A payload may be that of a third of all records,
+    # so each repeated one is met in several tasks.
+    repeated = records.groupBy("digest").agg(F.min(F.struct("archive_id", "position")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = repeated.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64("archive_id", "position"), F.lit(SHARES)).cast("int")
+    revisits = records.withColumn("share", share).join(repeated, ["digest", "share"]).where(F.struct("archive_id", "position") != F.col("first"))
+    first = F.struct("position", F.col("first.archive_id").alias("first_archive"), F.col("first.position").alias("first_position"))
+    revisits = revisits.groupBy("archive_id").agg(F.collect_list(first).alias("revisits"))
+    joined = given.join(revisits, "archive_id", "left").select("archive_id", "content", "revisits")
     write_files(joined.mapInArrow(write, "content binary"), "content", path)
 
 
