@@ -7,10 +7,11 @@ import random
 import pandas as pd
 from pyspark.sql import functions as F
 
+from cutover.functions.text import normal_form
 from cutover.operators import ranking
 from cutover.operators import reconcile as rc
 from cutover.plans.convert import convert
-from cutover.plans.risk import RISK_SPEC, converted_side, risk_alignment, risk_conversion
+from cutover.plans.risk import RISK_SPEC, aligned_schema_diff, converted_side, risk_alignment, risk_conversion, schema_diff_of
 
 SPEC = rc.ReconSpec(keys=("k",), compare=("v",))
 SCHEMA = "k int, v string"
@@ -185,3 +186,19 @@ def test_integers_pair_without_leading_zeros(spark):
 def test_one_full_shuffle(spark, sf001):
     plan = risk_alignment(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
+def test_types_come_from_aligned_rows(spark):
+    columns = "risk_id string, risk_dmn_cd string, system_id string, load_dt string, active_ind string, created_dt string, status_cd string"
+    legacy = spark.createDataFrame([("1", "a", "046", "20230102", "Y", None, "1.5", "20230102"), (None, "7", "46", "x", "", "", "99999999999999999999", "20230102")], f"{columns}, run_date string")
+    converted = spark.createDataFrame([("1", "a", "46", "20230102", "Y", "", "7", "20230102"), ("b", "", "4.6", "", "1", "", "", "20230103")], f"{columns}, run_date string")
+    aligned = rc.align(legacy, converted, RISK_SPEC)
+    want = schema_diff_of(spark, legacy, converted).collect()
+    sides = [df.where("false") for df in (legacy, converted)]  # nothing can be read from the sides themselves
+    assert aligned_schema_diff(spark, aligned, *sides, RISK_SPEC).collect() == want
+
+
+def test_normal_forms(spark):
+    forms = {None: "", "": "", "046": "46", "-0": "0", "-000": "0", "000": "0", "0": "0", "-007": "-7", "00a": "00a", "0.5": "0.5", "01\n": "01\n", "+01": "+01"}
+    rows = spark.createDataFrame([(k, v) for k, v in forms.items()], "v string, want string")
+    assert rows.where(normal_form(F.col("v")) != F.col("want")).collect() == []
