@@ -233,3 +233,9 @@ def test_legacy_files_read_like_the_table(spark, sf0001, work):
     from_table = batch.read_legacy(spark, sf0001)
     assert from_files.schema.simpleString() == from_table.schema.simpleString()
     assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+
+
+def test_a_run_date_is_dealt_to_more_tasks_in_larger_files(spark):
+    rows = spark.range(200).select(F.col("id").cast("string").alias("risk_id"), F.lit("20230102").alias("run_date"))
+    tasks = [risk_stream.shared_out(rows, splits).select(F.spark_partition_id()).distinct().count() for splits in (1, 8, 80)]
+    assert tasks[:2] == [1, 1] and tasks[2] > 4
