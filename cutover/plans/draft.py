@@ -32,17 +32,23 @@ _FIELD_RULES = {
 _STAMPS = ("load_dt", "system_id", "target_tbl_nm")
 
 
-def _value_counts(df: DataFrame, cells: list[Column]) -> DataFrame:
-    """Rows per run date and value of each cell (a struct), NULL counted as ''."""
-    one = df.select(RUN_DATE, F.inline(F.array(*cells))).withColumn("value", F.coalesce("value", F.lit("")))
-    return one.groupBy(*one.columns).agg(F.count(F.lit(1)).alias("rows"))
+def _values(df: DataFrame, cells: list[Column]) -> DataFrame:
+    """A row for each cell (a struct) with its run date, NULL as ''."""
+    return df.select(RUN_DATE, F.inline(F.array(*cells))).withColumn("value", F.coalesce("value", F.lit("")))
+
+
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy(*values.columns).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def _candidates(extract: DataFrame, table_nm: str, lengths: Sequence[int]) -> DataFrame:
-    """Value counts of every field rule on every source column, and of every run value.
+    """Value counts of the field rules on every source column, and of every run value.
 
     Columns: run_date, function, source (its position, -1 for none), target (only
-    for run values), length (only for prefixes), value and rows.
+    for run values), length (only for prefixes), value and rows. ``lengths`` are those of
+    the longest value of each legacy column. Left out is what can't be the best rule: values
+    longer than any legacy value, prefixes that cut nothing off and lists of one trimmed
+    value, which give no more than ``gen_trim`` does.
     """
 
     def cell(function: str, source: int, value: Column, target: str | None = None, length: int | None = None) -> Column:
@@ -53,16 +59,21 @@ def _candidates(extract: DataFrame, table_nm: str, lengths: Sequence[int]) -> Da
 
     context = RunContext(table_nm, run_date_column=RUN_DATE)
     sources = [c for c in extract.columns if c != RUN_DATE]
-    cells = [cell(GENERATED, -1, context.audit_value(name), target=name) for name in _STAMPS]
+    longest = extract.agg(*[F.max(F.length(col_of(c))).alias(f"s{i}") for i, c in enumerate(sources)]).first()
+    is_list = [F.max(col_of(c).contains(R.LIST_SEPARATOR) | (col_of(c) != R.string_trim(col_of(c)))).alias(f"s{i}") for i, c in enumerate(sources)]
+    lists = extract.agg(*is_list).first()
+    values = [_values(extract, [cell(GENERATED, -1, context.audit_value(name), target=name) for name in _STAMPS])]
+    # Source by source: the code that Spark generates for all rules on all columns is too long for the JVM to compile.
     for i, name in enumerate(sources):
-        cells += [cell(function, i, rule(col_of(name))) for function, rule in _FIELD_RULES.items()]
-        cells += [cell("gen_str_prefix", i, R.string_prefix(col_of(name), n), length=n) for n in lengths]
-    plain = _value_counts(extract, cells)
-    # A list gives one value for each of its tokens, and none if it is NULL.
-    lists = F.array(*[F.struct(F.lit(i).alias("source"), R.list_tokens(col_of(c)).alias("tokens")) for i, c in enumerate(sources)])
-    tokens = extract.select(RUN_DATE, F.inline(lists)).select(RUN_DATE, "source", F.explode("tokens").alias("value"))
-    split = tokens.groupBy(RUN_DATE, "source", "value").agg(F.count(F.lit(1)).alias("rows"))
-    return plain.unionByName(split.withColumn("function", F.lit(FUNCTIONS.index("gen_normalize"))), allowMissingColumns=True)
+        source = col_of(name)
+        cells = [cell(function, i, rule(source)) for function, rule in _FIELD_RULES.items()]
+        cells += [cell("gen_str_prefix", i, R.string_prefix(source, n), length=n) for n in lengths if n < (longest[i] or 0)]
+        values.append(_values(extract, cells))
+        if lists[i]:
+            # A list gives one value for each of its tokens, and none if it is NULL.
+            tokens = extract.select(RUN_DATE, F.explode(R.list_tokens(source)).alias("token"))
+            values.append(_values(tokens, [cell("gen_normalize", i, F.col("token"))]))
+    return _counted(reduce(DataFrame.unionByName, values).where(F.length("value") <= max(lengths, default=0)))
 
 
 def draft_sheet(extract: DataFrame, legacy: DataFrame, table_nm: str, ignore: Sequence[str] = ("publn_id",)) -> DataFrame:
@@ -77,7 +88,7 @@ def draft_sheet(extract: DataFrame, legacy: DataFrame, table_nm: str, ignore: Se
     targets = [c for c in legacy.columns if c != RUN_DATE and c not in ignore]
     sources = [c for c in extract.columns if c != RUN_DATE]
     cells = [F.struct(F.lit(c).alias("target_column"), col_of(c).cast("string").alias("value")) for c in targets]
-    wanted = materialize(_value_counts(legacy, cells), "legacy-values")
+    wanted = materialize(_counted(_values(legacy, cells)), "legacy-values")
     filled = F.when(F.col("value") != "", F.col("value"))
     columns = wanted.groupBy("target_column").agg(
         F.max(F.length("value")).alias("target_data_type_len"), F.sum("rows").alias("legacy_rows"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from cutover.plans.convert import convert
-from cutover.plans.draft import draft_mapping_sheet, draft_sheet
+from cutover.plans.draft import _candidates, draft_mapping_sheet, draft_sheet
 
 EXTRACT = [("20230103", "1", "yes", "a|b"), ("20230103", "2", "no", "c"), ("20230104", "3", None, None)]
 LEGACY = [("20230103", "1", "a", "Y", "X", "z1"), ("20230103", "1", "b", "Y", "X", "z2"), ("20230103", "2", "c", "N", None, "z3")]
@@ -23,6 +25,18 @@ def test_rules_are_found_in_made_up_rows(spark):
     assert {r.reproduced for r in draft_sheet(extract, legacy.limit(0), "t").collect()} == {0}
 
 
+def test_rules_are_compiled(spark, sf0001, capsys):
+    # The JVM leaves methods of more than 8,000 bytes uncompiled, which makes them many times slower.
+    extract = spark.read.parquet(f"{sf0001}/risk_extract.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else there is no code before the query runs
+    try:
+        _candidates(extract, "risk_master", [1, 3, 5, 8, 10, 18]).explain(mode="codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_the_conversion_reads_the_draft(spark, sf0001, work):
     draft_mapping_sheet(spark, sf0001, out=f"{work}/draft")
     sheet = spark.read.parquet(f"{work}/draft/mapping_rules.parquet")
