@@ -198,6 +198,15 @@ def test_types_come_from_aligned_rows(spark):
     assert aligned_schema_diff(spark, aligned, *sides, RISK_SPEC).collect() == want
 
 
+def test_equal_pairs_are_saved_without_values(spark):
+    sides = [spark.createDataFrame(r, SCHEMA) for r in ([(1, "046"), (2, "x"), (3, "7")], [(1, "46"), (2, "1.5"), (4, None)])]
+    aligned = rc.align(*sides, SPEC)
+    slim = rc.without_equal_values(aligned, SPEC).cache()
+    assert [tuple(r) for r in slim.where("status = 'equal'").select("k", "legacy_v", "converted_v", rc.TYPE_CODES).collect()] == [(None, None, None, "2222")]
+    for part in (rc.outcome_counts, rc.column_stats, rc.samples):
+        assert sorted(map(str, part(slim, SPEC).collect())) == sorted(map(str, part(aligned, SPEC).collect()))
+
+
 def test_normal_forms(spark):
     forms = {None: "", "": "", "046": "46", "-0": "0", "-000": "0", "000": "0", "0": "0", "-007": "-7", "00a": "00a", "0.5": "0.5", "01\n": "01\n", "+01": "+01"}
     rows = spark.createDataFrame([(k, v) for k, v in forms.items()], "v string, want string")
