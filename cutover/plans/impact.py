@@ -72,17 +72,23 @@ def _only(sheet: DataFrame, table: TableSpec) -> DataFrame:
     return sheet.where(F.col("table_nm") == table.table_nm)
 
 
-def _under(rows: DataFrame, sheet: str) -> DataFrame:
-    """The converted rows under one of the two sheets."""
-    return rows.select(*[col_of(c).alias(c.removeprefix(sheet)) for c in rows.columns if c.startswith(sheet)])
+def _unequal(legacy: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs per run date whose values don't match under each of the two sheets, a column
+    ``unequal_{sheet}_{c}`` for each compared one.
 
-
-def _unequal(legacy: DataFrame, converted: DataFrame, name: str) -> DataFrame:
-    """Pairs per run date whose values don't match, a column ``{name}{c}`` for each compared one."""
-    aligned = rc.align(legacy, converted_side(converted), RISK_SPEC)
-    pair = F.col("in_legacy") & F.col("in_converted")
-    differs = {c: ~values_match(F.col(RISK_SPEC.legacy(c)), F.col(RISK_SPEC.converted(c))) for c in RISK_SPEC.compare}
-    return aligned.groupBy(RUN_DATE).agg(*[F.count_if(pair & d).alias(f"{name}{c}") for c, d in differs.items()])
+    Both versions of a row are reconciled in one alignment, in a part of their own, so
+    the extract is converted and shuffled once for both.
+    """
+    sheets = ("before", "after")
+    targets = [c.removeprefix("before_") for c in rows.columns if c.startswith("before_")]
+    versions = [F.struct(F.lit(s).alias("sheet"), *[col_of(f"{s}_{t}").alias(t) for t in targets]) for s in sheets]
+    converted = converted_side(rows.select(F.inline(F.array(*versions))))
+    spec = replace(RISK_SPEC, by=(*RISK_SPEC.by, "sheet"))
+    aligned = rc.align(legacy.withColumn("sheet", F.explode(F.array(*map(F.lit, sheets)))), converted, spec)
+    differs = {c: (F.col("status") == rc.CHANGED) & ~values_match(F.col(spec.legacy(c)), F.col(spec.converted(c))) for c in spec.compare}
+    return aligned.groupBy(RUN_DATE).agg(
+        *[F.count_if((F.col("sheet") == s) & d).alias(f"unequal_{s}_{c}") for s in sheets for c, d in differs.items()]
+    )
 
 
 def sheet_change_impact(spark: SparkSession, folder: str, changes: Sequence[Rule] = PLAIN_PREFIXES) -> DataFrame:
@@ -99,8 +105,7 @@ def sheet_change_impact(spark: SparkSession, folder: str, changes: Sequence[Rule
         *[F.count_if(F.col(f"before_{c}") != F.col(f"after_{c}")).alias(f"altered_{c}") for c in RISK_SPEC.compare],
     )
     # One row per run date each: small at any size.
-    days = _unequal(legacy, _under(rows, "before_"), "unequal_before_").join(_unequal(legacy, _under(rows, "after_"), "unequal_after_"), RUN_DATE, "full")
-    days = days.join(altered, RUN_DATE, "full")
+    days = _unequal(legacy, rows).join(altered, RUN_DATE, "full")
     counts = ("altered", "unequal_before", "unequal_after")
     cells = [
         F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("converted_rows"), *[F.col(f"{n}_{c}").alias(n) for n in counts])
