@@ -11,6 +11,7 @@ from cutover.functions.text import normal_form
 from cutover.operators import ranking
 from cutover.operators import reconcile as rc
 from cutover.plans.convert import convert
+from cutover.plans.one_sided import on_other_side
 from cutover.plans.risk import RISK_SPEC, aligned_schema_diff, converted_side, risk_alignment, risk_conversion, schema_diff_of
 
 SPEC = rc.ReconSpec(keys=("k",), compare=("v",))
@@ -207,6 +208,15 @@ def test_equal_pairs_are_saved_without_values(spark):
         assert sorted(map(str, part(slim, SPEC).collect())) == sorted(map(str, part(aligned, SPEC).collect()))
 
 
+def test_only_groups_with_one_sided_rows_are_looked_up(spark):
+    keys = spark.createDataFrame(
+        [("paired", True, True, 0, 0), ("surplus", True, True, 2, 0), ("alone", False, True, 0, 1), ("x", True, False, 1, 0), ("X", False, True, 0, 1)],
+        "k string, in_legacy boolean, in_converted boolean, legacy_only long, converted_only long",
+    )
+    found = on_other_side(keys, {"m": F.lower("k")}).collect()
+    assert sorted(map(tuple, found)) == [("surplus", "legacy_only"), ("x", "converted_only"), ("x", "legacy_only")]
+
+
 def test_normal_forms(spark):
     forms = {None: "", "": "", "046": "46", "-0": "0", "-000": "0", "000": "0", "0": "0", "-007": "-7", "00a": "00a", "0.5": "0.5", "01\n": "01\n", "+01": "+01"}
     rows = spark.createDataFrame([(k, v) for k, v in forms.items()], "v string, want string")
