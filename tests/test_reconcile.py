@@ -208,6 +208,16 @@ def test_equal_pairs_are_saved_without_values(spark):
         assert sorted(map(str, part(slim, SPEC).collect())) == sorted(map(str, part(aligned, SPEC).collect()))
 
 
+def test_saved_rows_do_not_grow_with_equal_pairs(spark):
+    legacy = spark.range(500).selectExpr("id div 2 as k", "'7' as v")  # every key comes twice
+    aligned = rc.align(legacy, legacy.where("k != 3"), SPEC)
+    slim = rc.without_equal_values(aligned, SPEC).cache()
+    assert sorted(map(tuple, slim.select("k", "status", "pair_rank", rc.PAIRS).collect()), key=repr) == [
+        (3, "legacy_only", 1, 1), (3, "legacy_only", 2, 1), (None, "equal", 1, 249), (None, "equal", 2, 249),
+    ]
+    assert rc.outcome_counts(slim, SPEC).collect() == rc.outcome_counts(aligned, SPEC).collect()
+
+
 def test_only_groups_with_one_sided_rows_are_looked_up(spark):
     keys = spark.createDataFrame(
         [("paired", True, True, 0, 0), ("surplus", True, True, 2, 0), ("alone", False, True, 0, 1), ("x", True, False, 1, 0), ("X", False, True, 0, 1)],
